@@ -95,6 +95,7 @@ def interval_join(
     left row is sent to the one or two buckets its interval touches.  Every
     pair is found in exactly one bucket, and the per-bucket work stays small
     however many rows a key has.  Adds ``result_ts``, the later event time.
+    Works on tables and on streams that carry watermarks.
     """
     width = max(upper_ms - lower_ms, 1)
     r_ms = F.unix_millis(F.col(ts))
@@ -113,8 +114,11 @@ def interval_join(
         F.explode(F.sequence(lo, hi)).alias(BUCKET),
         *_prefixed(left, "left", left_cols),
     )
-    gap = F.unix_micros("_rts") - F.unix_micros("_lts")
-    in_range = gap.between(lower_ms * 1000, upper_ms * 1000)
+    # Timestamp-interval bounds (rather than arithmetic on epoch numbers) let
+    # a streaming join derive from the watermarks how long to keep state.
+    in_range = (F.col("_rts") >= F.col("_lts") + F.expr(f"INTERVAL {lower_ms} MILLISECONDS")) & (
+        F.col("_rts") <= F.col("_lts") + F.expr(f"INTERVAL {upper_ms} MILLISECONDS")
+    )
     joined = l.join(r, on=[*keys, BUCKET], how="inner").where(in_range)
     return joined.select(
         *keys,

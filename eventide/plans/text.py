@@ -156,3 +156,8 @@ SELECT line_id, 'text_log' AS topic, encode(strftime(ts AT TIME ZONE 'UTC', '%Y-
        encode('[' || strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '] ' || value) AS value
 FROM text_lines
 """
+
+
+SINK_TOPIC_SQL = """
+SELECT line_id, 'line_relay' AS topic, encode(value) AS key, encode(value) AS value FROM text_lines
+"""

@@ -1,0 +1,174 @@
+"""Keyed stateful stream operators: running totals, event-time timers and the
+one-to-one timeout pairing.
+
+Each is ``groupBy(key).applyInPandasWithState``: Spark shuffles a
+micro-batch by key, hands each key's rows to a function with that key's state
+(kept in the checkpointed state store), and restores the state after a
+failure or restart.  A key's rows within a micro-batch are sorted by the
+given order before they are folded into the state; micro-batches are taken in
+arrival order.  The work per key and batch is bounded by the batch size
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``), not by the stream.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def running_totals(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str | None,
+    out: str,
+    columns: Sequence[str],
+) -> DataFrame:
+    """Per record, ``out``: the 64-bit total of ``value`` (or the count of
+    records when ``value`` is None) for its key so far, including this record.
+    Output columns are ``columns`` (which may include ``out``)."""
+    fields = {f.name: f for f in df.schema.fields}
+    out_schema = T.StructType(
+        [fields[c] if c != out else T.StructField(out, T.LongType()) for c in columns]
+    )
+    order = list(order)
+    columns = list(columns)
+
+    def step(
+        _key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="mergesort")
+        base = int(state.get[0]) if state.exists else 0
+        steps = pdf[value].astype("int64") if value else pd.Series(1, index=pdf.index, dtype="int64")
+        totals = steps.cumsum() + base
+        state.update((int(totals.iloc[-1]),))
+        pdf[out] = totals
+        yield pdf[columns]
+
+    return df.groupBy(key).applyInPandasWithState(
+        step,
+        outputStructType=out_schema,
+        stateStructType="total long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+TIMER_OUTPUT = "k string, fire_ms long, count long"
+
+
+def timer_firings(df: DataFrame, key: str = "k", fire: str = "fire_ms") -> DataFrame:
+    """Event-time timers: each row registers a timer for its key at ``fire``
+    (epoch ms); equal key and time make one timer.  A timer fires once the
+    watermark reaches it, in time order per key, emitting ``k, fire_ms,
+    count`` with ``count`` numbering the key's firings 1, 2, ...
+
+    ``df`` must carry a watermark.  Pending timers are the only per-key state
+    besides the count; the group timeout is set to the earliest one."""
+
+    def step(
+        k: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        pending = set(state.get[0]) if state.exists else set()
+        count = int(state.get[1]) if state.exists else 0
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending.update(int(t) for t in pdf[fire].tolist())
+        watermark = state.getCurrentWatermarkMs()
+        due = sorted(t for t in pending if t <= watermark)
+        fired = []
+        for t in due:
+            count += 1
+            fired.append((k[0], t, count))
+        pending.difference_update(due)
+        state.update((sorted(pending), count))
+        if pending:
+            state.setTimeoutTimestamp(min(pending) - 1)
+        if fired:
+            yield pd.DataFrame(fired, columns=["k", "fire_ms", "count"])
+
+    return df.groupBy(key).applyInPandasWithState(
+        step,
+        outputStructType=TIMER_OUTPUT,
+        stateStructType="pending array<long>, count long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+PAIR_OUTPUT = "k string, left_seq long, left_v int, right_seq long, right_v int, status string"
+
+
+def timeout_pairs(df: DataFrame, timeout_ms: int) -> DataFrame:
+    """One-to-one pairing of a tagged union of two streams (``k``, ``t_ms``,
+    ``side`` 0 for left and 1 for right, ``seq``, ``v``, and the watermarked
+    event-time column).
+
+    The pending row of a key is its state.  The next row of the key matches
+    it when from the other side and at most ``timeout_ms`` later; a row of
+    the same side within the timeout supersedes it; otherwise it has expired.
+    A pending row whose deadline the watermark passes expires by timer.
+    Output rows are ``k, left_seq, left_v, right_seq, right_v, status``."""
+
+    def emit(k: str, row: tuple, status: str, partner: tuple | None = None) -> tuple:
+        left = row if row[1] == 0 else partner
+        right = row if row[1] == 1 else partner
+        return (
+            k,
+            None if left is None else left[2],
+            None if left is None else left[3],
+            None if right is None else right[2],
+            None if right is None else right[3],
+            status,
+        )
+
+    def step(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        k = key[0]
+        pending = tuple(state.get) if state.exists else None
+        out = []
+        if state.hasTimedOut:
+            if pending is not None:
+                out.append(emit(k, pending, "expired"))
+            state.remove()
+        else:
+            pdf = pd.concat(list(batches), ignore_index=True)
+            pdf = pdf.sort_values(["t_ms", "side", "seq"], kind="mergesort")
+            for t, side, seq, v in zip(pdf["t_ms"], pdf["side"], pdf["seq"], pdf["v"]):
+                row = (int(t), int(side), int(seq), None if pd.isna(v) else int(v))
+                if pending is None:
+                    pending = row
+                    continue
+                within = row[0] - pending[0] <= timeout_ms
+                if within and row[1] != pending[1]:
+                    out.append(emit(k, pending, "matched", row))
+                    pending = None
+                    continue
+                out.append(emit(k, pending, "superseded" if within else "expired"))
+                pending = row
+            if pending is None:
+                state.remove()
+            else:
+                state.update(pending)
+                state.setTimeoutTimestamp(max(pending[0] + timeout_ms, state.getCurrentWatermarkMs() + 1))
+        if out:
+            frame = pd.DataFrame(out, columns=["k", "left_seq", "left_v", "right_seq", "right_v", "status"])
+            yield frame.astype({"left_seq": "Int64", "left_v": "Int32", "right_seq": "Int64", "right_v": "Int32"})
+
+    return df.select("k", "t_ms", "side", "seq", "v", *[c for c in df.columns if c == "ts"]).groupBy(
+        "k"
+    ).applyInPandasWithState(
+        step,
+        outputStructType=PAIR_OUTPUT,
+        stateStructType="t_ms long, side int, seq long, v int",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
