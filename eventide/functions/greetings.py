@@ -124,12 +124,14 @@ SQL_FUNCTIONS = (
 def register_sql_functions(spark: SparkSession) -> list[str]:
     """Make the functions callable from SQL in this session.
 
-    Refuses to shadow a built-in function of the same name."""
-    builtins = {r.function for r in spark.sql("SHOW SYSTEM FUNCTIONS").collect()}
+    Refuses to shadow a built-in or other non-SQL function of the same name;
+    a SQL function left by an earlier registration is replaced."""
     names = []
     for name, params, returns, body, doc in SQL_FUNCTIONS:
-        if name in builtins:
-            raise ValueError(f"{name} would shadow a built-in function")
+        if spark.catalog.functionExists(name):
+            existing = spark.catalog.getFunction(name)
+            if not existing.className.startswith("sqlFunction"):
+                raise ValueError(f"{name} would shadow the function {existing.className}")
         comment = doc.replace("'", "\\'")
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) "

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -41,16 +42,19 @@ def running_totals(
     def step(
         _key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
+        chunks = list(batches)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(order, kind="mergesort")
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(order, kind="mergesort")
         base = int(state.get[0]) if state.exists else 0
-        steps = pdf[value].astype("int64") if value else pd.Series(1, index=pdf.index, dtype="int64")
-        totals = steps.cumsum() + base
-        state.update((int(totals.iloc[-1]),))
-        pdf[out] = totals
-        yield pdf[columns]
+        if value:
+            totals = pdf[value].to_numpy(dtype="int64").cumsum() + base
+        else:
+            totals = np.arange(base + 1, base + len(pdf) + 1, dtype="int64")
+        state.update((int(totals[-1]),))
+        yield pdf.assign(**{out: totals})[columns]
 
     return df.groupBy(key).applyInPandasWithState(
         step,
