@@ -202,6 +202,9 @@ def timeout_pairs(
 
     rows = side_rows(left, 0).unionByName(side_rows(right, 1))
     rows = rows.withColumn(BUCKET, F.floor(F.col("_t") / F.lit(int(bucket_seconds * 1_000_000))).cast("bigint"))
+    # Stated once here so that the record side and the summary side plan the
+    # same shuffle, which Spark then runs once and reuses.
+    rows = rows.where(F.col(BUCKET).isNotNull())
 
     w = Window.partitionBy("k", BUCKET).orderBy("_t", "_side", "_seq")
 

@@ -55,34 +55,55 @@ def _join_back(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(carry, on=[*keys, BUCKET], how="inner")
 
 
-def running_sum(
+_COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def running_agg(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     bucket: Column,
     value: Column,
     out: str,
+    how: str = "sum",
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and
-    including this one in ``order``."""
+    """Add ``out``: the running ``how`` (``sum``, ``min`` or ``max``) of
+    ``value`` over the key's rows up to and including this one in ``order``.
+
+    Any associative fold with an identity can be split this way: the fold
+    within the row's bucket, combined with the fold of all earlier buckets."""
+    agg = _COMBINE[how]
     rows = df.withColumn(BUCKET, bucket)
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
     rows = rows.withColumn(
-        "_local", F.sum(value).over(in_bucket.rowsBetween(UNBOUNDED, Window.currentRow))
+        "_local", agg(value).over(in_bucket.rowsBetween(UNBOUNDED, Window.currentRow))
     )
     summary = df.withColumn(BUCKET, bucket).groupBy(*keys, BUCKET).agg(
-        F.sum(value).alias("_bucket_total")
+        agg(value).alias("_bucket_total")
     )
     per_key = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
-    carry = summary.select(
-        *keys,
-        BUCKET,
-        F.coalesce(F.sum("_bucket_total").over(per_key), F.lit(0)).alias("_carry"),
-    )
+    carry = summary.select(*keys, BUCKET, agg("_bucket_total").over(per_key).alias("_carry"))
     joined = _join_back(rows, carry, keys)
-    return joined.withColumn(out, F.col("_carry") + F.col("_local")).drop(
-        "_local", "_carry", BUCKET
-    )
+    if how == "sum":
+        combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_local")
+    elif how == "min":
+        combined = F.least("_carry", "_local")
+    else:
+        combined = F.greatest("_carry", "_local")
+    return joined.withColumn(out, combined).drop("_local", "_carry", BUCKET)
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    bucket: Column,
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and
+    including this one in ``order``."""
+    return running_agg(df, keys, order, bucket, value, out, "sum")
 
 
 def previous_value(

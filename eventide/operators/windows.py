@@ -9,8 +9,9 @@ never by ``first()`` after a shuffle, which would depend on task timing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,3 +101,21 @@ def values_in_order(value: str, order: Sequence[str] = ARRIVAL) -> Column:
     result itself."""
     entries = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
     return F.transform(entries, lambda e: e["_v"])
+
+
+def window_apply_pandas(
+    df: DataFrame,
+    size: str,
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    keys: Sequence[str] = (),
+    ts: str = "ts",
+) -> DataFrame:
+    """Hand each (keys, window) group's rows to a pandas function that may
+    return any number of rows; the frame it gets has ``window_start`` and
+    ``window_end`` columns.
+
+    For logic that built-in aggregates cannot express.  Each group is one
+    task's pandas frame, bounded by the window length, so keep windows short
+    for hot keys; prefer :func:`window_agg` whenever it fits."""
+    return tumble(df, size, ts).groupBy("window_start", "window_end", *keys).applyInPandas(fn, schema)

@@ -19,8 +19,11 @@ from eventide.session import run_dir
 from eventide.sources.tables import read_table
 from eventide.sources.topic import write_topic
 
-# Order buckets of line ids for running word counts: lines per bucket.
-LINE_BUCKET = 4096
+# Order buckets of line ids for running word counts: lines per bucket.  A
+# frequent word gets at most a few occurrences per line, so a bucket's window
+# partition stays small, while the per-word carry table has one row per
+# 65,536 lines.
+LINE_BUCKET = 65_536
 
 LOG_TOPIC = "text_log"
 RELAY_TOPIC = "line_relay"

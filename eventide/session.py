@@ -15,12 +15,19 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  UTC keeps rendered times stable; AQE
 # coalesces small shuffles, splits skewed join partitions and turns joins with
-# a small measured side into broadcasts at run time.
+# a small measured side into broadcasts at run time (the only broadcasts the
+# jobs make, so each is bounded by the measured size).  Scan splits and
+# post-shuffle partitions aim at 256 MB, which fits executor memory while
+# sorting; a cluster run sets spark.sql.shuffle.partitions to a few times its
+# cores and lets AQE coalesce.  Stateful streams fix their number of state
+# partitions at the first run, from spark.sql.shuffle.partitions.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }

@@ -20,6 +20,10 @@ from eventide.sources.tables import TOPIC_SCHEMA
 
 RECORD_ID = ("topic", "partition", "offset")
 
+# Records per micro-batch when streaming from Kafka, so a backlog is read in
+# bounded batches (file sources default to 1000 files per batch).
+DEFAULT_OFFSETS_PER_TRIGGER = 5_000_000
+
 
 def read_topic_records(
     spark: SparkSession,
@@ -53,8 +57,7 @@ def stream_topic_records(
     if kafka_options:
         reader = spark.readStream.format("kafka").options(**kafka_options)
         reader = reader.option("startingOffsets", "earliest").option("subscribe", ",".join(topics or []))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger or DEFAULT_OFFSETS_PER_TRIGGER))
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
     if path is None:
         raise ValueError("give a path of landed topic records or kafka_options")

@@ -186,3 +186,41 @@ def test_reference_unit_cases(spark):
     assert [r.x for r in df.select(array_has("a", "v").alias("x")).collect()] == [True, True, False]
     names = spark.createDataFrame([("A",), ("B",)], "s string")
     assert [r.x for r in names.select(hello("s").alias("x")).collect()] == ["Hello, A", "Hello, B"]
+
+
+def test_running_min_and_max(spark):
+    from eventide.operators.scan import running_agg
+
+    df = keyed_rows(spark, [("a", 5), ("a", 3), ("a", 7), ("b", 2), ("a", 1)])
+    mn = running_agg(df, ["k"], ["arrival_ts", "seq"], number_bucket("seq", 2), F.col("v"), "m", "min")
+    mx = running_agg(df, ["k"], ["arrival_ts", "seq"], number_bucket("seq", 2), F.col("v"), "m", "max")
+    assert sorted((r.seq, r.m) for r in mn.collect()) == [(0, 5), (1, 3), (2, 3), (3, 2), (4, 1)]
+    assert sorted((r.seq, r.m) for r in mx.collect()) == [(0, 5), (1, 5), (2, 7), (3, 2), (4, 7)]
+
+
+def test_window_apply_with_pandas(spark):
+    from eventide.operators.windows import window_apply_pandas
+
+    def label_sum(pdf):
+        # The finisher of a window: one labelled sum.
+        start = int(pdf["window_start"].iloc[0].value // 1_000_000)
+        return pdf.head(1).assign(label=f"[{start}] {pdf['k'].iloc[0]}", s=int(pdf["v"].sum()))[["label", "s"]]
+
+    out = window_apply_pandas(keyed_rows(spark, F2), "5 milliseconds", label_sum, "label string, s long", keys=["k"])
+    assert sorted((r.label, r.s) for r in out.collect()) == [
+        ("[0] flink", 2), ("[0] hello", 4), ("[5] flink", 14), ("[5] hello", 7)
+    ]
+
+
+def test_literal_sources(spark, tmp_path):
+    from eventide.sources.text import from_values, read_text_files, sequence
+
+    df = from_values(spark, [("word",), ("word",)], "w string")
+    assert [(r.pos, r.w) for r in df.orderBy("pos").collect()] == [(0, "word"), (1, "word")]
+    assert [r.id for r in sequence(spark, 1, 2).collect()] == [1, 2]
+    # A made-up file with CRLF endings and no newline after the last line.
+    f = tmp_path / "lines.txt"
+    f.write_bytes(b"FlinkFileSourceDemo 1\r\nFlinkFileSourceDemo 2\r\nFlinkFileSourceDemo 3")
+    assert sorted(r.value for r in read_text_files(spark, str(f)).collect()) == [
+        "FlinkFileSourceDemo 1", "FlinkFileSourceDemo 2", "FlinkFileSourceDemo 3"
+    ]
