@@ -27,9 +27,10 @@ from eventide.sources.tables import ARRIVAL
 
 # Order buckets: ten seconds of arrival time per key for keyed scans, one
 # second for the scan over all keys, one minute of fire time for timers.  A
-# key holding a third of a week of 100 TB gets about 55 GB per minute of
+# key holding a third of a week of 100 TB gets about 3.3 GB per minute of
 # arrival, so ten-second buckets keep each sorted window partition near
-# 10 GB at worst and the per-key carry table at 60k rows a week.
+# 550 MB and the per-key carry table at 60k rows a week.  Over all keys, one
+# second of a week of 100 TB is about 165 MB.
 KEYED_BUCKET_SECONDS = 10
 ALL_KEYS_BUCKET_SECONDS = 1
 TIMER_BUCKET_MS = 60_000
