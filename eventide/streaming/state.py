@@ -44,17 +44,23 @@ def running_totals(
     ) -> Iterator[pd.DataFrame]:
         chunks = list(batches)
         pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        if pdf.empty:
+        n = len(pdf)
+        if n == 0:
             return
-        if len(pdf) > 1:
-            pdf = pdf.sort_values(order, kind="mergesort")
+        # Plain arrays: per-group pandas operations dominate the cost of
+        # small groups.
+        cols = {c: pdf[c].to_numpy() for c in pdf.columns}
+        if n > 1:
+            idx = np.lexsort([cols[c] for c in reversed(order)])
+            cols = {c: a[idx] for c, a in cols.items()}
         base = int(state.get[0]) if state.exists else 0
         if value:
-            totals = pdf[value].to_numpy(dtype="int64").cumsum() + base
+            totals = cols[value].astype("int64").cumsum() + base
         else:
-            totals = np.arange(base + 1, base + len(pdf) + 1, dtype="int64")
+            totals = np.arange(base + 1, base + n + 1, dtype="int64")
         state.update((int(totals[-1]),))
-        yield pdf.assign(**{out: totals})[columns]
+        cols[out] = totals
+        yield pd.DataFrame({c: cols[c] for c in columns})
 
     return df.groupBy(key).applyInPandasWithState(
         step,

@@ -27,16 +27,16 @@ def keyed_rows(spark, pairs, seq_start=0):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-F1 = [("hello", 1), ("flink", 2), ("hello", 3), ("flink", 5)]
-F2 = F1 + [("hello", 7), ("flink", 9)]
-F3_RIGHT = [("hello", 2), ("flink", 3), ("hello", 4), ("flink", 6), ("hello", 8), ("flink", 10)]
+F1 = [("hello", 1), ("world", 2), ("hello", 3), ("world", 5)]
+F2 = F1 + [("hello", 7), ("world", 9)]
+F3_RIGHT = [("hello", 2), ("world", 3), ("hello", 4), ("world", 6), ("hello", 8), ("world", 10)]
 
 
 def test_running_sum_four_rows(spark):
     df = keyed_rows(spark, F1)
     out = running_sum(df, ["k"], ["arrival_ts", "seq"], number_bucket("seq", 2), F.col("v").cast("long"), "total")
     got = sorted((r.k, r.v, r.total) for r in out.collect())
-    assert got == sorted([("hello", 1, 1), ("flink", 2, 2), ("hello", 3, 4), ("flink", 5, 7)])
+    assert got == sorted([("hello", 1, 1), ("world", 2, 2), ("hello", 3, 4), ("world", 5, 7)])
 
 
 def test_keyed_windows_of_six_rows(spark):
@@ -56,12 +56,12 @@ def test_keyed_windows_of_six_rows(spark):
     got = {(r.k, r.window_start.microsecond // 1000 + r.window_start.second * 1000): r for r in out.collect()}
     assert {k: (r.s, r.mx, r.minby) for k, r in got.items()} == {
         ("hello", 0): (4, 3, 1),
-        ("flink", 0): (2, 2, 2),
+        ("world", 0): (2, 2, 2),
         ("hello", 5): (7, 7, 7),
-        ("flink", 5): (14, 9, 5),
+        ("world", 5): (14, 9, 5),
     }
     assert got[("hello", 0)].label == "[0~5] hello"
-    assert got[("flink", 5)].label == "[5~10] flink"
+    assert got[("world", 5)].label == "[5~10] world"
 
 
 def test_first_last_and_winning_record_in_one_window(spark):
@@ -89,14 +89,14 @@ def test_window_join_and_outer_joins(spark):
     inner = window_join(left, right, "5 milliseconds")
     assert sorted((r.k, r.left_v, r.right_v) for r in inner.collect()) == sorted(
         [("hello", 1, 2), ("hello", 1, 4), ("hello", 3, 2), ("hello", 3, 4), ("hello", 7, 8),
-         ("flink", 2, 3), ("flink", 5, 6), ("flink", 9, 6)]
+         ("world", 2, 3), ("world", 5, 6), ("world", 9, 6)]
     )
     pad = {"k": "", "v": 0}
     lj = window_outer_join(left, right, "5 milliseconds", "left", fill=pad)
     assert lj.count() == 8
     rj = window_outer_join(left, right, "5 milliseconds", "right", fill=pad)
     extra = [r for r in rj.collect() if r.left_seq is None]
-    assert [(r.left_k, r.left_v, r.right_k, r.right_v) for r in extra] == [("", 0, "flink", 10)]
+    assert [(r.left_k, r.left_v, r.right_k, r.right_v) for r in extra] == [("", 0, "world", 10)]
 
 
 def test_outer_join_fill_keeps_real_nulls(spark):
@@ -116,7 +116,7 @@ def test_interval_join_bounds(spark):
     out = interval_join(left, right, -1, 2)
     assert sorted((r.k, r.left_v, r.right_v) for r in out.collect()) == sorted(
         [("hello", 1, 2), ("hello", 3, 2), ("hello", 3, 4), ("hello", 7, 8),
-         ("flink", 2, 3), ("flink", 5, 6), ("flink", 9, 10)]
+         ("world", 2, 3), ("world", 5, 6), ("world", 9, 10)]
     )
     edge = interval_join(keyed_rows(spark, [("a", 10)]), keyed_rows(spark, [("a", 8), ("a", 9), ("a", 12), ("a", 13)], 10), -1, 2)
     assert sorted(r.right_v for r in edge.collect()) == [9, 12]
@@ -127,7 +127,7 @@ def test_interval_join_bounds(spark):
 def test_cogroup_groups(spark):
     out = window_cogroup_summary(keyed_rows(spark, F2), keyed_rows(spark, F3_RIGHT, 100), "5 milliseconds")
     got = sorted((r.k, r.window_start.microsecond // 1000 + r.window_start.second * 1000, r.left_n, r.right_n) for r in out.collect())
-    assert got == sorted([("hello", 0, 2, 2), ("hello", 5, 1, 1), ("flink", 0, 1, 1), ("flink", 5, 2, 1), ("flink", 10, 0, 1)])
+    assert got == sorted([("hello", 0, 2, 2), ("hello", 5, 1, 1), ("world", 0, 1, 1), ("world", 5, 2, 1), ("world", 10, 0, 1)])
 
 
 def test_pairing_rules(spark):
@@ -143,10 +143,10 @@ def test_pairing_rules(spark):
 
 
 def test_connected_pairing_example(spark):
-    left = keyed_rows(spark, [("hello", 1), ("flink", 2)])
-    right = keyed_rows(spark, [("hello", 2), ("flink", 4), ("apache", 10)], 10)
+    left = keyed_rows(spark, [("hello", 1), ("world", 2)])
+    right = keyed_rows(spark, [("hello", 2), ("world", 4), ("other", 10)], 10)
     got = sorted((r.k, r.left_v, r.right_v, r.status) for r in timeout_pairs(left, right, 10.0).collect())
-    assert got == [("apache", None, 10, "expired"), ("flink", 2, 4, "matched"), ("hello", 1, 2, "matched")]
+    assert got == [("hello", 1, 2, "matched"), ("other", None, 10, "expired"), ("world", 2, 4, "matched")]
 
 
 @pytest.mark.parametrize(
@@ -181,7 +181,7 @@ def test_function_edges(spark):
     assert nulls.select(array_has("tags", "probe").alias("x")).collect()[0].x is False
 
 
-def test_reference_unit_cases(spark):
+def test_greeting_and_membership_unit_cases(spark):
     df = spark.createDataFrame([(["A", "B", "C"], p) for p in "BCD"], "a array<string>, v string")
     assert [r.x for r in df.select(array_has("a", "v").alias("x")).collect()] == [True, True, False]
     names = spark.createDataFrame([("A",), ("B",)], "s string")
@@ -208,7 +208,7 @@ def test_window_apply_with_pandas(spark):
 
     out = window_apply_pandas(keyed_rows(spark, F2), "5 milliseconds", label_sum, "label string, s long", keys=["k"])
     assert sorted((r.label, r.s) for r in out.collect()) == [
-        ("[0] flink", 2), ("[0] hello", 4), ("[5] flink", 14), ("[5] hello", 7)
+        ("[0] hello", 4), ("[0] world", 2), ("[5] hello", 7), ("[5] world", 14)
     ]
 
 
@@ -220,7 +220,7 @@ def test_literal_sources(spark, tmp_path):
     assert [r.id for r in sequence(spark, 1, 2).collect()] == [1, 2]
     # A made-up file with CRLF endings and no newline after the last line.
     f = tmp_path / "lines.txt"
-    f.write_bytes(b"FlinkFileSourceDemo 1\r\nFlinkFileSourceDemo 2\r\nFlinkFileSourceDemo 3")
+    f.write_bytes(b"demo line 1\r\ndemo line 2\r\ndemo line 3")
     assert sorted(r.value for r in read_text_files(spark, str(f)).collect()) == [
-        "FlinkFileSourceDemo 1", "FlinkFileSourceDemo 2", "FlinkFileSourceDemo 3"
+        "demo line 1", "demo line 2", "demo line 3"
     ]
