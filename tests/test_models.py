@@ -167,3 +167,18 @@ def test_log_word_counts_equal_python(spark):
     assert Counter(tuple(r) for r in log_word_totals(spark, base).collect()) == Counter(
         {(w, n): 1 for w, n in totals.items()}
     )
+
+
+def test_running_sum_with_a_key_holding_a_third_of_rows(spark):
+    # Made-up skew: every third record of the odd table is moved to one key.
+    df = read_table(spark, data_dir("odd"), "keyed_records").where("k IS NOT NULL AND v IS NOT NULL")
+    df = df.withColumn("k", F.when(F.col("seq") % 3 == 0, F.lit("hot")).otherwise(F.col("k")))
+    df = df.repartition(6, "seq")
+    got = running_sum(df, ["k"], ["arrival_ts", "seq"], time_bucket("arrival_ts", 60), F.col("v").cast("long"), "total")
+    model, totals = Counter(), defaultdict(int)
+    for r in sorted(df.collect(), key=lambda r: (r.k, r.arrival_ts, r.seq)):
+        totals[r.k] += r.v
+        model[(r.k, r.seq, r.v, totals[r.k])] += 1
+    assert Counter((r.k, r.seq, r.v, r.total) for r in got.collect()) == model
+    hot_buckets = df.where("k = 'hot'").select(time_bucket("arrival_ts", 60).alias("b")).distinct().count()
+    assert hot_buckets > 100
