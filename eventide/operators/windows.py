@@ -51,15 +51,52 @@ def min_record_by(
     return F.min_by(record, F.struct(F.col(value), *[F.col(c) for c in order]))
 
 
+# Microseconds per unit of a window length such as "5 milliseconds".
+_UNIT_MICROS = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+}
+
+
+def size_micros(size: str) -> int:
+    """Length of a window given as ``"<n> <unit>"`` in microseconds."""
+    count, unit = size.split()
+    unit = unit.lower().removesuffix("s")
+    if unit not in _UNIT_MICROS:
+        raise ValueError(f"unknown window unit in {size!r}")
+    return int(count) * _UNIT_MICROS[unit]
+
+
+def window_start(ts: Column | str, size: str) -> Column:
+    """Start of the epoch-aligned window of length ``size`` holding ``ts``.
+
+    Plain integer arithmetic on epoch microseconds gives a single timestamp
+    key, which Spark hashes and aggregates faster than the struct of
+    ``window()``; streams keep ``window()``, which the watermark needs."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    us = F.unix_micros(col)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(size_micros(size))))
+
+
+def window_end(start: Column | str, size: str) -> Column:
+    """End (exclusive) of the window starting at ``start``."""
+    col = F.col(start) if isinstance(start, str) else start
+    return F.timestamp_micros(F.unix_micros(col) + F.lit(size_micros(size)))
+
+
 def tumble(df: DataFrame, size: str, ts: str = "ts") -> DataFrame:
     """Add ``window_start`` and ``window_end`` of the epoch-aligned, half-open
-    window of length ``size`` that holds ``ts``."""
-    w = F.window(ts, size)
-    return df.withColumn("_w", w).select(
-        "*",
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
-    ).drop("_w")
+    window of length ``size`` that holds ``ts``; rows without ``ts`` are
+    dropped."""
+    return (
+        df.where(F.col(ts).isNotNull())
+        .withColumn("window_start", window_start(ts, size))
+        .withColumn("window_end", window_end("window_start", size))
+    )
 
 
 def window_agg(
@@ -70,12 +107,14 @@ def window_agg(
     ts: str = "ts",
 ) -> DataFrame:
     """Aggregate each (window, *keys) group; output ``window_start``,
-    ``window_end``, the keys, then the aggregates."""
-    grouped = df.groupBy(F.window(ts, size).alias("_w"), *keys).agg(*aggs)
-    rest = [c for c in grouped.columns if c not in ("_w", *keys)]
+    ``window_end``, the keys, then the aggregates.  Rows without ``ts`` are
+    dropped."""
+    rows = df.where(F.col(ts).isNotNull()).withColumn("window_start", window_start(ts, size))
+    grouped = rows.groupBy("window_start", *keys).agg(*aggs)
+    rest = [c for c in grouped.columns if c not in ("window_start", *keys)]
     return grouped.select(
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
+        "window_start",
+        window_end("window_start", size).alias("window_end"),
         *keys,
         *rest,
     )
