@@ -171,7 +171,7 @@ def timeout_pairs(
     ts: str = "ts",
     seq: str = "seq",
     value: str = "v",
-    bucket_seconds: float = 60.0,
+    bucket_seconds: float = 10.0,
 ) -> DataFrame:
     """Pair left and right rows one to one per key within a timeout.
 

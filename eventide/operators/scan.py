@@ -145,18 +145,14 @@ def running_distinct_count(
 ) -> DataFrame:
     """One row per distinct (keys, value) with ``out``: how many distinct
     values of the key are at most this one.  ``bucket`` must rise with
-    ``value``."""
-    rows = df.select(*keys, value).withColumn(BUCKET, bucket)
+    ``value``.
+
+    Duplicates are removed first with a map-side aggregate, so repeated
+    values of a hot key never reach the ordered window."""
+    distinct = df.select(*keys, value).withColumn(BUCKET, bucket).dropDuplicates([*keys, BUCKET, value])
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(F.col(value))
-    rows = rows.withColumn("_rank", F.dense_rank().over(in_bucket)).dropDuplicates(
-        [*keys, BUCKET, value]
-    )
-    summary = (
-        df.select(*keys, value)
-        .withColumn(BUCKET, bucket)
-        .groupBy(*keys, BUCKET)
-        .agg(F.count_distinct(value).alias("_n"))
-    )
+    rows = distinct.withColumn("_rank", F.row_number().over(in_bucket))
+    summary = distinct.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     per_key = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(UNBOUNDED, -1)
     carry = summary.select(
         *keys, BUCKET, F.coalesce(F.sum("_n").over(per_key), F.lit(0)).alias("_carry")

@@ -42,6 +42,10 @@ PAIR_TIMEOUT_MS = 10_000
 # Replayed topic records are dropped when seen again within this delay.
 REPLAY_WINDOW = "1 hour"
 RELAY_TARGET = "svc_app_log_relay"
+# Files per micro-batch for jobs whose per-key state step runs in Python: a
+# key's rows of one micro-batch are one pandas frame, so the batch is kept
+# small enough that even a key holding a third of the rows fits in memory.
+STATE_FILES_PER_TRIGGER = 16
 
 
 def _sink(df: DataFrame, out: str, checkpoint: str, mode: str = "append"):
@@ -87,7 +91,7 @@ def window_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def running_sum_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Per-record running sums per key, kept in checkpointed state."""
     rows = read_stream(spark, source, KEYED_SCHEMA, max_files_per_trigger)
@@ -103,7 +107,7 @@ def running_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Running word counts over a line stream, per-word counts kept in
     checkpointed state."""
@@ -193,7 +197,7 @@ def source_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_time_timer_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None, end: bool = True
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER, end: bool = True
 ) -> DataFrame:
     """Event-time timers 10 ms after each record, watermark 1 ms behind the
     largest event time, firings counted per key; with ``end`` all remaining
@@ -277,7 +281,7 @@ def interval_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def timeout_pair_join_stream_job(
-    spark: SparkSession, left: str, right: str, work: str, max_files_per_trigger: int | None = None, end: bool = True
+    spark: SparkSession, left: str, right: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER, end: bool = True
 ) -> DataFrame:
     """One-to-one 10 s timeout pairing of two live streams, with the pending
     row of each key in state and a timer for its deadline."""
@@ -320,7 +324,7 @@ def _app_log_records(spark: SparkSession, source: str, max_files_per_trigger: in
 
 
 def log_word_count_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Running word counts over the application log topic read as a stream
     from its start, per-word counts in checkpointed state."""

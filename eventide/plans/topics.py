@@ -27,7 +27,9 @@ from eventide.sources.topic import (
 APP_LOG_TOPIC = "svc_app_log"
 KEYED_OUT_TOPIC = "keyed_out"
 LOG_ORDER = ("timestamp", "partition", "offset")
-LOG_BUCKET_SECONDS = 60
+# Order buckets of message time for running log word counts: a word in every
+# message of a busy topic still gets a bounded window partition per second.
+LOG_BUCKET_SECONDS = 1
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
