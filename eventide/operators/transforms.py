@@ -7,9 +7,11 @@ column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,3 +70,14 @@ def code_points(c: Column | str) -> Column:
     empty strings give no characters."""
     col = F.col(c) if isinstance(c, str) else c
     return F.regexp_extract_all(col, F.lit("(?s)."), 0)
+
+
+def map_rows_pandas(
+    df: DataFrame,
+    fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+    schema: str,
+) -> DataFrame:
+    """Per-record stage written in pandas, for logic that Column expressions
+    cannot state: ``fn`` gets each partition as Arrow batches and may emit any
+    number of rows per record.  Runs inside the scan's tasks, no shuffle."""
+    return df.mapInPandas(fn, schema)

@@ -142,6 +142,23 @@ def values_in_order(value: str, order: Sequence[str] = ARRIVAL) -> Column:
     return F.transform(entries, lambda e: e["_v"])
 
 
+def ordered_fold(
+    value: str,
+    zero: Column,
+    merge: Callable[[Column, Column], Column],
+    order: Sequence[str] = ARRIVAL,
+    finish: Callable[[Column], Column] | None = None,
+) -> Column:
+    """Aggregate expression folding a group's ``value`` in ``order``:
+    ``merge(acc, v)`` from ``zero``, then ``finish(acc)``.  For folds that are
+    not associative (so no partial aggregate exists), evaluated in generated
+    code over the group's sorted values; a group is one window of one key."""
+    entries = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
+    if finish is None:
+        return F.aggregate(entries, zero, lambda acc, e: merge(acc, e["_v"]))
+    return F.aggregate(entries, zero, lambda acc, e: merge(acc, e["_v"]), finish)
+
+
 def window_apply_pandas(
     df: DataFrame,
     size: str,

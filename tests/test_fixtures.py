@@ -224,3 +224,32 @@ def test_literal_sources(spark, tmp_path):
     assert sorted(r.value for r in read_text_files(spark, str(f)).collect()) == [
         "demo line 1", "demo line 2", "demo line 3"
     ]
+
+
+def test_ordered_fold_keeps_the_first_key(spark):
+    from eventide.operators.windows import ordered_fold
+
+    # A fold that is not a plain aggregate: keep the first key, add values.
+    df = keyed_rows(spark, [("a", 2), ("b", 4), ("c", 1), ("d", 4), ("e", 1), ("f", 3)])
+    df = df.withColumn("ts", F.lit(dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)))
+    rec = F.struct(F.col("k"), F.col("v").cast("long").alias("v"))
+    folded = window_agg(
+        df.withColumn("r", rec),
+        "1 minute",
+        [
+            ordered_fold(
+                "r",
+                F.struct(F.lit(None).cast("string").alias("k"), F.lit(0).cast("long").alias("v")),
+                lambda acc, r: F.struct(F.coalesce(acc["k"], r["k"]).alias("k"), (acc["v"] + r["v"]).alias("v")),
+            ).alias("out")
+        ],
+    ).collect()[0].out
+    assert (folded.k, folded.v) == ("a", 15)
+
+
+def test_map_rows_pandas_forwards_every_row(spark):
+    from eventide.operators.transforms import map_rows_pandas
+
+    df = keyed_rows(spark, F1)
+    out = map_rows_pandas(df.select("seq", "k", "v"), lambda it: (pdf for pdf in it), "seq long, k string, v int")
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in df.select("seq", "k", "v").collect())
