@@ -123,12 +123,12 @@ def word_count_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_stream_job(spark, stream_path(base_dir, "text_lines"), run_dir(spark, "word_count_line_stream"))
 
 
-def _latest_version(spark: SparkSession, table: str) -> str | None:
-    versions = [d for d in list_dirs(spark, table) if d.startswith("v=")]
-    done = [v for v in versions if path_exists(spark, f"{table}/{v}/_SUCCESS")]
+def _latest_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
+    versions = [int(d[2:]) for d in list_dirs(spark, table) if d.startswith("v=")]
+    done = [v for v in versions if (below is None or v < below) and path_exists(spark, f"{table}/v={v}/_SUCCESS")]
     if not done:
         return None
-    return f"{table}/" + max(done, key=lambda v: int(v[2:]))
+    return f"{table}/v={max(done)}"
 
 
 def read_keyed_table(spark: SparkSession, table: str) -> DataFrame | None:
@@ -140,13 +140,15 @@ def read_keyed_table(spark: SparkSession, table: str) -> DataFrame | None:
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, key: str, version: int) -> None:
     """Replace the rows of ``updates``' keys in ``table`` and add new keys,
-    as a new version ``v=<version>`` (copy on write).  Writing a version is
-    idempotent, so a replayed micro-batch gives the same table."""
-    current = None
-    latest = _latest_version(spark, table)
-    if latest is not None and latest != f"{table}/v={version}":
-        current = spark.read.parquet(latest)
-    merged = updates if current is None else current.join(updates.select(key), key, "left_anti").unionByName(updates)
+    as a new version ``v=<version>`` (copy on write) built from the latest
+    version before it.  A replayed micro-batch rebuilds the same version from
+    the same base, so the table comes out the same."""
+    base = _latest_version(spark, table, below=version)
+    if base is None:
+        merged = updates
+    else:
+        current = spark.read.parquet(base)
+        merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)
     merged.write.mode("overwrite").parquet(f"{table}/v={version}")
 
 

@@ -149,3 +149,15 @@ def test_pair_stream_on_one_batch_equals_batch(spark):
         work,
     )
     assert_same(rows_of(out), rows_of(connected.timeout_pair_join(spark, base)))
+
+
+def test_upsert_replay_rebuilds_the_same_version(spark):
+    table = tempfile.mkdtemp(prefix="keyed-table-") + "/t"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, n long")
+    second = spark.createDataFrame([("b", 5), ("c", 1)], "word string, n long")
+    streams.upsert_by_key(spark, first, table, "word", 0)
+    streams.upsert_by_key(spark, second, table, "word", 1)
+    # The second micro-batch is delivered again after a failure.
+    streams.upsert_by_key(spark, second, table, "word", 1)
+    got = sorted(tuple(r) for r in streams.read_keyed_table(spark, table).collect())
+    assert got == [("a", 1), ("b", 5), ("c", 1)]
