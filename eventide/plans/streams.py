@@ -24,12 +24,11 @@ from eventide.functions.text import strip_cr, utf8_decode, utf8_encode
 from eventide.functions.timefmt import epoch_ms
 from eventide.operators.joins import interval_join
 from eventide.operators.transforms import print_line
-from eventide.operators.windows import tumble
 from eventide.operators.words import tokenize
 from eventide.plans.text import RELAY_TOPIC
 from eventide.plans.topics import APP_LOG_TOPIC, KEYED_OUT_TOPIC, keyed_messages, log_tokens
 from eventide.session import list_dirs, path_exists, run_dir
-from eventide.sources.tables import KEYED_SCHEMA, LINE_SCHEMA, TOPIC_SCHEMA, read_stream, stream_path
+from eventide.sources.tables import KEYED_SCHEMA, LINE_SCHEMA, read_stream, stream_path
 from eventide.sources.topic import RECORD_ID, stream_topic_records, write_topic
 from eventide.streaming import state
 from eventide.streaming.runner import BoundedStream, run_available
