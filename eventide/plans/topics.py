@@ -7,6 +7,8 @@ hold a record twice, so batch jobs keep one copy per id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from eventide.functions.text import WHITESPACE, java_split, java_trim, strip_pre
 from eventide.functions.timefmt import iso_local_time
 from eventide.operators.scan import time_bucket
 from eventide.operators.words import running_word_count, tokenize, word_totals
-from eventide.session import path_exists, run_dir
+from eventide.session import list_dirs, run_dir
 from eventide.sources.tables import read_table, table_path
 from eventide.sources.topic import (
     decode_records,
@@ -56,27 +58,35 @@ def source_topic_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("partition", "offset", utf8_decode("value").alias("value"))
 
 
-def ingest_topic_records(
-    spark: SparkSession, source: str, out_dir: str
-) -> DataFrame:
+def ingest_topic_records(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Scan all topic partitions from the earliest offset not yet ingested
-    into ``out_dir``: decoded records are appended to ``out_dir/records`` and
-    the highest offset per partition is kept in ``out_dir/offsets``, so the
-    next run resumes after it.  Returns all ingested records."""
-    fs_offsets = f"{out_dir}/offsets"
+    into ``out_dir`` and return every ingested record.
+
+    Each run appends its decoded records under ``records/run=<id>`` and then
+    writes the highest offset it read per partition under
+    ``offsets/run=<id>``; that second write commits the run.  The next run
+    resumes after the committed offsets, and only committed runs are read
+    back, so a run that stopped between the two writes is neither counted
+    nor skipped."""
+    committed = sorted(d for d in list_dirs(spark, f"{out_dir}/offsets") if d.startswith("run="))
     scanned = read_topic_records(spark, source)
-    if path_exists(spark, fs_offsets):
-        # The offsets table has one row per topic partition; the join keeps
-        # only records after the last offset ingested.
-        done = spark.read.parquet(fs_offsets).select("topic", "partition", F.col("max_offset").alias("_done"))
+    if committed:
+        # One row per topic partition: the join keeps records after the
+        # highest committed offset.
+        done = (
+            spark.read.parquet(*[f"{out_dir}/offsets/{r}" for r in committed])
+            .groupBy("topic", "partition")
+            .agg(F.max("max_offset").alias("_done"))
+        )
         scanned = scanned.join(done, on=["topic", "partition"], how="left").where(
             F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
         ).drop("_done")
-    decode_records(distinct_records(scanned)).write.mode("append").parquet(f"{out_dir}/records")
-    ingested = spark.read.parquet(f"{out_dir}/records")
-    offsets_read(ingested).write.mode("overwrite").parquet(fs_offsets + "_next")
-    spark.read.parquet(fs_offsets + "_next").write.mode("overwrite").parquet(fs_offsets)
-    return ingested
+    run = f"run={len(committed):09d}-{uuid.uuid4().hex[:8]}"
+    decode_records(distinct_records(scanned)).write.mode("overwrite").parquet(f"{out_dir}/records/{run}")
+    fresh = spark.read.parquet(f"{out_dir}/records/{run}")
+    offsets_read(fresh).write.mode("overwrite").parquet(f"{out_dir}/offsets/{run}")
+    runs = [*committed, run]
+    return spark.read.parquet(*[f"{out_dir}/records/{r}" for r in runs])
 
 
 def source_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -182,3 +182,21 @@ def test_running_sum_with_a_key_holding_a_third_of_rows(spark):
     assert Counter((r.k, r.seq, r.v, r.total) for r in got.collect()) == model
     hot_buckets = df.where("k = 'hot'").select(time_bucket("arrival_ts", 60).alias("b")).distinct().count()
     assert hot_buckets > 100
+
+
+def test_topic_ingest_resumes_after_committed_offsets(spark, tmp_path):
+    from eventide.plans.topics import ingest_topic_records
+
+    base = data_dir("odd")
+    source = f"{base}/topic_records.parquet"
+    out = str(tmp_path / "ingest")
+    first = ingest_topic_records(spark, source, out)
+    expected = Counter(tuple(r) for r in first.select("topic", "partition", "offset").collect())
+    assert all(n == 1 for n in expected.values())
+    # A second run over the same topic finds nothing new.
+    again = ingest_topic_records(spark, source, out)
+    assert Counter(tuple(r) for r in again.select("topic", "partition", "offset").collect()) == expected
+    # A run that wrote records but never committed them is ignored.
+    first.limit(5).write.mode("overwrite").parquet(f"{out}/records/run=999999999-crashed")
+    later = ingest_topic_records(spark, source, out)
+    assert Counter(tuple(r) for r in later.select("topic", "partition", "offset").collect()) == expected
