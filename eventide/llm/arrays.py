@@ -178,3 +178,26 @@ def lowest_labels(linked: np.ndarray) -> np.ndarray:
         if (new == labels).all():
             return labels
         labels = new
+
+
+def shared_counts(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many elements every two of ``n`` sets share, off the diagonal.
+
+    ``values`` are the sets' elements and ``owner`` their sets.  Counts come
+    from products of 0/1 matrices over a slice of the elements at a time.
+    """
+    _, element, times = np.unique(values, return_inverse=True, return_counts=True)
+    common = times[element] > 1
+    rank = np.cumsum(times > 1) - 1
+    element, owner = rank[element[common]], owner[common]
+    order = np.argsort(element, kind="stable")
+    element, owner = element[order], owner[order]
+    shared = np.zeros((n, n), np.float64)
+    most = int(element[-1]) + 1 if len(element) else 0
+    width = min(4096, most)
+    for first in range(0, most, 4096):
+        a, b = np.searchsorted(element, (first, first + width))
+        marks = np.zeros((n, width), np.float32)
+        marks[owner[a:b], element[a:b] - first] = 1
+        shared += marks @ marks.T
+    return shared

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.arrays import HASH_BITS, lowest_labels, mixed, runs, shingles, text_blocks
+from eventide.llm.arrays import HASH_BITS, lowest_labels, mixed, runs, shared_counts, shingles, text_blocks
 from eventide.llm.tables import components, staged, text_key
 
 SHINGLE = 5
@@ -97,25 +97,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def set_links(values: np.ndarray, owner: np.ndarray, n: int, percent: int) -> np.ndarray:
-    """Which of ``n`` sets are linked: 100 * shared >= percent * united.
-
-    Counts shared elements of all pairs as products of 0/1 matrices, a slice
-    of the elements at a time.
-    """
+    """Which of ``n`` sets are linked: 100 * shared >= percent * united."""
     sizes = np.bincount(owner, minlength=n)
-    _, element, times = np.unique(values, return_inverse=True, return_counts=True)
-    common = times[element] > 1
-    rank = np.cumsum(times > 1) - 1
-    element, owner = rank[element[common]], owner[common]
-    order = np.argsort(element, kind="stable")
-    element, owner = element[order], owner[order]
-    shared = np.zeros((n, n), np.float64)
-    width = 4096
-    for first in range(0, int(element[-1]) + 1 if len(element) else 0, width):
-        a, b = np.searchsorted(element, (first, first + width))
-        marks = np.zeros((n, width), np.float32)
-        marks[owner[a:b], element[a:b] - first] = 1
-        shared += marks @ marks.T
+    shared = shared_counts(values, owner, n)
     united = sizes[:, None] + sizes[None, :] - shared
     linked = (100 * shared >= percent * united) & (united > 0)
     np.fill_diagonal(linked, False)

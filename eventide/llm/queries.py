@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm import near_text
+from eventide.llm import near_text, near_vectors
 from eventide.sources.tables import table_path
 
 
@@ -16,3 +16,8 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def near_text_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each to keep."""
     return near_text.near_duplicates(read(spark, base_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, and the one of each to keep."""
+    return near_vectors.near_duplicate_vectors(read(spark, base_dir, "embeddings"))
