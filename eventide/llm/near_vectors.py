@@ -1,11 +1,11 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-Filter directions form a random product code: a direction is a code word for
-the first half of the dimensions followed by one for the second half.  Each
-vector is list-decoded to all directions whose cap it lies in, found from the
-inner products with the few words of each half, never by trying every
-direction.  Vectors that share a filter are compared exactly, in double
-precision.
+Filter directions form random product codes: a direction is a code word for
+one half of the dimensions joined to one for the other half.  Each vector is
+list-decoded to all directions whose cap it lies in, found from the inner
+products with the few words of each half, never by trying every direction.
+Several codes, which halve the dimensions differently, make misses independent.
+Vectors that share a filter are compared exactly, in double precision.
 
 The number of directions follows the number of vectors, so a cap holds a few
 vectors however large the table is.  A crowded cap is compared in blocks, and
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,34 +26,47 @@ from pyspark.sql import functions as F
 from eventide.llm.arrays import lowest_labels, runs, shared_counts
 from eventide.llm.tables import components, staged
 
-#: Filters a vector falls into on average, and vectors compared at once.
-FILTERS, BLOCK = 24, 512
-SMALLEST_CODE, LARGEST_CODE = 64, 8192
+#: Codes, and filters of each that a vector falls into on average.
+CODES, FILTERS = 8, 4
+#: Vectors that a filter is meant to hold, and vectors compared at once.
+HELD, BLOCK = 64, 512
+SMALLEST_CODE, LARGEST_CODE = 32, 8192
 
 
-@lru_cache(4)
-def _code(dimensions: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code words of both halves; a pair of them has length 1."""
-    rng = np.random.default_rng(dimensions * 100_003 + words)
-    first = dimensions // 2 or dimensions
+@lru_cache(32)
+def _code(number: int, dimensions: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the dimensions, and code words for its two halves; a pair
+    of words has length 1."""
+    rng = np.random.default_rng([number, dimensions, words])
     halves = []
-    for size in (first, dimensions - first):
+    for size in (dimensions - dimensions // 2, dimensions // 2):
         code = rng.standard_normal((words, size))
-        norm = np.sqrt((code**2).sum(axis=1, keepdims=True))
-        halves.append(code / np.where(norm > 0, norm, 1) * np.sqrt(size / dimensions))
-    return halves[0], halves[1]
-
-
-def _decode(vector: np.ndarray, words: int, cap: float) -> np.ndarray:
-    """All filters whose direction has an inner product of ``cap`` or more
-    with the unit ``vector``, in rising order."""
-    first, second = _code(len(vector), words)
-    a, b = first @ vector[: first.shape[1]], second @ vector[first.shape[1] :]
-    order = np.argsort(-b)
-    sorted_b = b[order]
-    able = np.flatnonzero(a + sorted_b[0] >= cap)
-    hits = np.searchsorted(-sorted_b, a[able] - cap, "right")
-    return np.sort(np.concatenate([np.zeros(0, np.int64), *(i * words + order[:n] for i, n in zip(able, hits, strict=True))]))
+        halves.append(code / np.sqrt((code**2).sum(axis=1, keepdims=True) + 1e-300) * np.sqrt(size / dimensions))
+    return rng.permutation(dimensions), halves[0], halves[1]
+
+
+@lru_cache(32)
+def _cap(dimensions: int, share: float) -> float:
+    """The height above which a cap holds ``share`` of the unit sphere."""
+    height = np.linspace(0, 1, 200_001)
+    ring = np.maximum(1 - height**2, 0) ** (max(dimensions - 3, 0) / 2)
+    above = np.cumsum(ring[::-1])[::-1]
+    return float(height[np.argmax(above <= 2 * share * above[0])])
+
+
+def _decode(vector: np.ndarray, words: int, filters: float) -> np.ndarray:
+    """All filters whose cap holds the unit ``vector``, in no order."""
+    cap = _cap(len(vector), filters / words**2)
+    found = [np.zeros(0, np.int64)]
+    for number in range(CODES):
+        turn, first, second = _code(number, len(vector), words)
+        turned = vector[turn]
+        a, b = first @ turned[: first.shape[1]], second @ turned[first.shape[1] :]
+        order = np.argsort(-b)
+        able = np.flatnonzero(a + b[order[0]] >= cap)
+        hits = np.searchsorted(-b[order], a[able] - cap, "right")
+        found += [(number * words + i) * words + order[:n] for i, n in zip(able, hits, strict=True)]
+    return np.concatenate(found).astype(np.int32)
 
 
 def _units(column: pa.Array) -> list[np.ndarray]:
@@ -67,11 +79,13 @@ def _units(column: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def _filter(words: int, caps: float):
+def _filter(words: int, filters: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [_decode(v, words, caps / np.sqrt(len(v))) for v in _units(batch.column("embedding"))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(own, pa.list_(pa.int64()))], names=["node", "filters"])
+            own = [_decode(v, words, filters) for v in _units(batch.column("embedding"))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(own, pa.list_(pa.int32()))], names=[*batch.schema.names, "filters"]
+            )
 
     return run
 
@@ -88,8 +102,8 @@ def _compare(threshold: float):
             copies = group.column("copies").to_numpy()
             part = group.column("part").to_numpy()
             here = group.column("filter").to_numpy()
-            sizes = group.column("size").to_numpy()
             units = _units(group.column("embedding"))
+            sizes = np.array([len(v) for v in units])
             linked = np.zeros((len(node), len(node)), bool)
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
@@ -118,7 +132,7 @@ def _compare(threshold: float):
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95, filters: int = FILTERS
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95, filters: float = FILTERS
 ) -> DataFrame:
     """Link vectors whose cosine is ``threshold`` or more.
 
@@ -143,10 +157,12 @@ def near_duplicate_vectors(
     )
     nodes = distinct.select(F.col("first.vec_id").alias("node"), "copies", "first.embedding")
     count = distinct.count()
-    words = int(min(max(np.ceil(np.sqrt(2 * count)), SMALLEST_CODE), LARGEST_CODE))
-    cap = -NormalDist().inv_cdf(filters / words**2)
-
-    caught = staged(nodes.select("node", "embedding").mapInArrow(_filter(words, cap), "node bigint, filters array<bigint>"), "near_vectors/filters")
+    words = int(min(max(np.ceil(np.sqrt(count * filters / HELD)), SMALLEST_CODE), LARGEST_CODE))
+    kind = vectors.select(vector_col).dtypes[0][1]
+    caught = staged(
+        nodes.mapInArrow(_filter(words, filters), f"node bigint, copies bigint, embedding {kind}, filters array<int>"),
+        "near_vectors/filters",
+    )
     members = caught.select("node", F.explode("filters").alias("filter"))
     crowds = members.groupBy("filter").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
     parts = F.ceil(F.col("held") / F.lit(BLOCK)).cast("int")
@@ -159,8 +175,7 @@ def near_duplicate_vectors(
         .select("node", "filter", "part", F.xxhash64("filter", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
     )
     found = staged(
-        blocks.join(nodes.withColumn("size", F.size("embedding")), "node")
-        .join(caught, "node")
+        blocks.join(caught, "node")
         .repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(_compare(threshold), "node bigint, links bigint, root bigint"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventide.llm.arrays import HASH_BITS, SPACE, Texts, mixed, text_blocks
 
 #: Labelled documents used for fitting, and the longest of them in bytes.
-SAMPLE, SAMPLE_BYTES = 2000, 20_000
+SAMPLE, SAMPLE_BYTES = 1500, 20_000
 #: Hashed features of each kind (a power of two).
 BUCKETS_LOG2 = 16
 #: Documents with a probability of good quality below this are rejected.
@@ -43,7 +43,7 @@ def word_statistics(texts: Texts) -> dict[str, np.ndarray]:
     line_breaks = np.flatnonzero(texts.data == 0x0A)
     firsts = np.unique(np.concatenate([texts.offsets[:-1], line_breaks + 1]))
     firsts = firsts[firsts < len(texts.data)]
-    lasts = np.append(firsts[1:], len(texts.data))
+    lasts = np.append(firsts[1:], len(texts.data))[: len(firsts)]
     lasts = lasts - (texts.data[lasts - 1] == 0x0A)
     sums = np.zeros(len(texts.data) + 1, np.int64)
     np.cumsum(in_word, out=sums[1:])
@@ -151,8 +151,8 @@ def fit(column: pa.Array, good: np.ndarray, steps: int = 80) -> Model | None:
         for kind, (owner, bucket) in enumerate(_features(texts)):
             key, times = np.unique((owner << BUCKETS_LOG2) | bucket, return_counts=True)
             row = key >> BUCKETS_LOG2
-            rows.append(row + seen)
-            cells.append((key & ((1 << BUCKETS_LOG2) - 1)) + (kind << BUCKETS_LOG2))
+            rows.append((row + seen).astype(np.int32))
+            cells.append(((key & ((1 << BUCKETS_LOG2) - 1)) + (kind << BUCKETS_LOG2)).astype(np.int32))
             values.append((times / np.maximum(np.bincount(owner, minlength=len(texts)), 1)[row]).astype(np.float32))
         seen += len(texts)
     rows, cells, values = (np.concatenate(x) for x in (rows, cells, values))
