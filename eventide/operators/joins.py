@@ -172,9 +172,13 @@ def timeout_pairs(
     seq: str = "seq",
     value: str = "v",
     bucket_seconds: float = 10.0,
+    how: str = "full",
 ) -> DataFrame:
     """Pair left and right rows one to one per key within a timeout.
 
+    ``how`` picks the rows that come out: all (``full``), those with a left
+    or a right side (``left``, ``right``), or matches alone (``inner``).
+
     Per key, both sides' rows are taken in ``(ts, left before right, seq)``
     order.  A pending row matches the next row if that row is from the other
     side and at most ``timeout_seconds`` later.  Otherwise the pending row is
@@ -291,7 +295,8 @@ def timeout_pairs(
     )
     status = F.when(matched, F.lit("matched")).when(same_soon, F.lit("superseded")).otherwise(F.lit("expired"))
     mine_left = F.col("_side") == 0
-    return j.select(
+    wanted = {"full": F.lit(True), "left": mine_left | matched, "right": ~mine_left | matched, "inner": matched}[how]
+    return j.where(F.coalesce(wanted, F.lit(False))).select(
         "k",
         F.when(mine_left, F.col("_seq")).when(matched, F.col("_lseq")).alias("left_seq"),
         F.when(mine_left, F.col("_v")).when(matched, F.col("_lv")).alias("left_v"),

@@ -447,7 +447,8 @@ def side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     out = run_dir(spark, "side_output")
     write_routes(routed, out)
-    return spark.read.parquet(out).select("seq", "k", "v", "route")
+    schema = "seq long, k string, v int, route string"
+    return spark.read.schema(schema).parquet(out).select("seq", "k", "v", "route")
 
 
 SIDE_OUTPUT_SQL = f"""

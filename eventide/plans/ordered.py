@@ -143,7 +143,7 @@ def keyed_timer_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     out = run_dir(spark, "keyed_timer_report")
     write_routes(routed, f"{out}/routes")
-    routes = spark.read.parquet(f"{out}/routes")
+    routes = spark.read.schema("seq long, k string, v int, event_ms long, route string").parquet(f"{out}/routes")
     timers = timer_firings(
         routes.select("k", (F.col("event_ms") + TIMER_DELAY_MS).alias("fire_ms"))
     )

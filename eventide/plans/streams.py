@@ -1,14 +1,16 @@
 """Streaming jobs: the same computations on live input, with checkpoints.
 
 Each job reads its table's files as a stream with a declared schema, writes
-its output to a file sink (or a topic) with a checkpoint under the shared
-folder, runs until the available input is consumed, and returns the output
-read back as a table.  The file sink commits each micro-batch through its
-log, so a restart from the checkpoint neither loses nor repeats output.
+its output to a file sink, per-batch tables or a topic with a checkpoint under
+the shared folder, runs until the available input is consumed, and returns the
+output read back as a table.  A restart from the checkpoint neither loses nor
+repeats output: the file sink commits each micro-batch through its log, and
+per-batch tables are replaced when their batch is replayed (see
+:mod:`eventide.streaming.batches`).
 
-Jobs with event-time state mark the end of bounded input (see
-:mod:`eventide.streaming.runner`) so that every window closes and every
-timer fires, as when a bounded stream ends.
+Jobs that wait for event time take ``end``: it closes every window and fires
+every timer, as when a bounded stream ends.  It is off by default, since a job
+that has ended cannot take more input; such a run raises an error.
 
 The ``*_job`` functions take explicit source, output and checkpoint paths and
 a ``max_files_per_trigger`` so they can be run, stopped and restarted on any
@@ -17,34 +19,39 @@ input; the ``(spark, base_dir)`` functions run them on a table folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import strip_cr, utf8_decode, utf8_encode
 from eventide.functions.timefmt import epoch_ms
-from eventide.operators.joins import interval_join
+from eventide.operators.joins import interval_join, timeout_pairs
+from eventide.operators.scan import number_bucket, running_distinct_count, time_bucket
 from eventide.operators.transforms import print_line
 from eventide.operators.words import tokenize
-from eventide.plans.text import RELAY_TOPIC
-from eventide.plans.topics import APP_LOG_TOPIC, KEYED_OUT_TOPIC, keyed_messages, log_tokens
-from eventide.session import list_dirs, path_exists, run_dir
+from eventide.plans.ordered import KEYED_BUCKET_SECONDS, TIMER_BUCKET_MS
+from eventide.plans.text import LINE_BUCKET, RELAY_TOPIC
+from eventide.plans.topics import APP_LOG_TOPIC, KEYED_OUT_TOPIC, LOG_BUCKET_SECONDS, keyed_messages, log_tokens
+from eventide.session import make_dirs, path_exists, run_dir
 from eventide.sources.tables import KEYED_SCHEMA, LINE_SCHEMA, read_stream, stream_path
 from eventide.sources.topic import RECORD_ID, stream_topic_records, write_topic
-from eventide.streaming import state
+from eventide.streaming.batches import (
+    new_records,
+    next_batch,
+    read_batches,
+    read_keyed_table,
+    running_totals,
+    upsert_by_key,
+    write_batch,
+)
 from eventide.streaming.runner import BoundedStream, run_available
 
 WINDOW_WATERMARK = "1 millisecond"
 JOIN_WATERMARK = "10 seconds"
-TIMER_WATERMARK = "1 millisecond"
-PAIR_WATERMARK = "10 seconds"
 PAIR_TIMEOUT_MS = 10_000
-# Replayed topic records are dropped when seen again within this delay.
-REPLAY_WINDOW = "1 hour"
+PAIR_DELAY_MS = 10_000
 RELAY_TARGET = "svc_app_log_relay"
-# Files per micro-batch for jobs whose per-key state step runs in Python: a
-# key's rows of one micro-batch are one pandas frame, so the batch is kept
-# small enough that even a key holding a third of the rows fits in memory.
-STATE_FILES_PER_TRIGGER = 16
 
 
 def _sink(df: DataFrame, out: str, checkpoint: str, mode: str = "append"):
@@ -56,11 +63,16 @@ def _sink(df: DataFrame, out: str, checkpoint: str, mode: str = "append"):
     )
 
 
+def _each_batch(df: DataFrame, step: Callable[[DataFrame, int], None], work: str) -> None:
+    """Run ``step`` on every available micro-batch."""
+    run_available(df.writeStream.foreachBatch(step).option("checkpointLocation", f"{work}/checkpoint"))
+
+
 # ---------------------------------------------------------------- windows
 
 
 def window_sum_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None, end: bool = True
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None, end: bool = False
 ) -> DataFrame:
     """Keyed one-minute window counts and sums with a 1 ms watermark delay,
     each window emitted once, after it closes.  With ``end``, the end of
@@ -78,26 +90,31 @@ def window_sum_stream_job(
     if end:
         bounded.end_input(seq=-1, k="", v=0)
         run_available(writer)
+        bounded.finished()
     return spark.read.parquet(f"{work}/out")
 
 
 def window_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed window sums over the keyed stream, read as a stream."""
-    return window_sum_stream_job(spark, stream_path(base_dir, "keyed_records"), run_dir(spark, "window_sum_stream"))
+    return window_sum_stream_job(spark, stream_path(base_dir, "keyed_records"), run_dir(spark, "window_sum_stream"), end=True)
 
 
 # ------------------------------------------------------------- running state
 
 
 def running_sum_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per-record running sums per key, kept in checkpointed state."""
+    """Per-record running sums per key, the keys' totals kept per batch."""
     rows = read_stream(spark, source, KEYED_SCHEMA, max_files_per_trigger)
     rows = rows.where(F.col("k").isNotNull() & F.col("v").isNotNull()).select("seq", "k", "v", "arrival_ts")
-    totals = state.running_totals(rows, "k", ["arrival_ts", "seq"], "v", "total", ["seq", "k", "v", "total"])
-    run_available(_sink(totals, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        order, bucket = ["arrival_ts", "seq"], time_bucket("arrival_ts", KEYED_BUCKET_SECONDS)
+        running_totals(batch, batch_id, work, "k", order, bucket, F.col("v"), "total", ["seq", "k", "v", "total"])
+
+    _each_batch(rows, add, work)
+    return read_batches(spark, f"{work}/out", "seq long, k string, v int, total long")
 
 
 def running_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,15 +123,19 @@ def running_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Running word counts over a line stream, per-word counts kept in
-    checkpointed state."""
+    """Running word counts over a line stream, the words' counts kept per
+    batch."""
     lines = read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
-    tokens = tokenize(lines, "value", ["line_id"])
-    counted = state.running_totals(tokens, "word", ["line_id", "pos"], None, "count", ["line_id", "pos", "word", "count"])
-    run_available(_sink(counted, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        tokens = tokenize(batch, "value", ["line_id"])
+        order, bucket = ["line_id", "pos"], number_bucket("line_id", LINE_BUCKET)
+        running_totals(tokens, batch_id, work, "word", order, bucket, F.lit(1), "count", ["line_id", "pos", "word", "count"])
+
+    _each_batch(lines, count, work)
+    return read_batches(spark, f"{work}/out", "line_id long, pos int, word string, count long")
 
 
 def word_count_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,55 +143,25 @@ def word_count_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_stream_job(spark, stream_path(base_dir, "text_lines"), run_dir(spark, "word_count_line_stream"))
 
 
-def _latest_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
-    versions = [int(d[2:]) for d in list_dirs(spark, table) if d.startswith("v=")]
-    done = [v for v in versions if (below is None or v < below) and path_exists(spark, f"{table}/v={v}/_SUCCESS")]
-    if not done:
-        return None
-    return f"{table}/v={max(done)}"
-
-
-def read_keyed_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed version of a table written by
-    :func:`upsert_by_key`, or None before the first commit."""
-    latest = _latest_version(spark, table)
-    return None if latest is None else spark.read.parquet(latest)
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, key: str, version: int) -> None:
-    """Replace the rows of ``updates``' keys in ``table`` and add new keys,
-    as a new version ``v=<version>`` (copy on write) built from the latest
-    version before it.  A replayed micro-batch rebuilds the same version from
-    the same base, so the table comes out the same."""
-    base = _latest_version(spark, table, below=version)
-    if base is None:
-        merged = updates
-    else:
-        current = spark.read.parquet(base)
-        merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
-
-
 def word_totals_stream_job(
     spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Word totals from a line stream, merged into a keyed output table after
-    every micro-batch: the streaming aggregate keeps totals in checkpointed
-    state and emits only the words that changed, which are upserted."""
+    every micro-batch; a batch writes only the words that it changed."""
     lines = read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
-    totals = tokenize(lines, "value", []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     table = f"{work}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, batch, table, "word", batch_id)
-
-    run_available(
-        totals.writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoint").outputMode("update")
-    )
+        counts = tokenize(batch, "value", []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        before = read_keyed_table(spark, table, below=batch_id)
+        if before is not None:
+            before = before.withColumnRenamed("n", "_before")
+            counts = counts.join(before, "word", "left").select("word", (F.col("n") + F.coalesce("_before", F.lit(0))).alias("n"))
+        upsert_by_key(spark, counts, table, "word", batch_id)
+
+    _each_batch(lines, merge, work)
     result = read_keyed_table(spark, table)
-    if result is None:
-        return spark.createDataFrame([], "word string, n long")
-    return result
+    return spark.createDataFrame([], "word string, n long") if result is None else result
 
 
 def word_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,27 +188,63 @@ def source_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ timers
 
 
+TIMERS = "k string, fire_ms long"
+
+
 def event_time_timer_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER, end: bool = True
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None, end: bool = False
 ) -> DataFrame:
-    """Event-time timers 10 ms after each record, watermark 1 ms behind the
-    largest event time, firings counted per key; with ``end`` all remaining
-    timers fire when the input ends."""
-    bounded = BoundedStream(spark, source, KEYED_SCHEMA, f"{work}/control", max_files_per_trigger)
-    rows = bounded.stream().where(F.col("k").isNotNull() & F.col("ts").isNotNull())
-    timers = BoundedStream.data_only(rows.withWatermark("ts", TIMER_WATERMARK)).select("k", "ts", (epoch_ms("ts") + 10).alias("fire_ms"))
-    writer = _sink(state.timer_firings(timers), f"{work}/out", f"{work}/checkpoint")
-    run_available(writer)
+    """Event-time timers 10 ms after each record, fired once the watermark, 1
+    ms behind the largest event time, reaches them, and counted per key.
+
+    A timer set behind the watermark fires with its batch; one that has fired
+    never fires again.  With ``end`` all remaining timers fire when the input
+    ends, and the job cannot go on from ``work``.
+    """
+    if path_exists(spark, f"{work}/ended"):
+        raise RuntimeError(f"the timers in {work} have fired for the end of input; start from a new work folder")
+    rows = read_stream(spark, source, KEYED_SCHEMA, max_files_per_trigger)
+    rows = rows.where(F.col("k").isNotNull() & F.col("ts").isNotNull()).select("k", epoch_ms("ts").alias("ts_ms"))
+
+    def fire(timers: DataFrame, batch_id: int, watermark: int | None) -> None:
+        """Fire timers up to the watermark (all without one)."""
+        old = read_batches(spark, f"{work}/pending", f"{TIMERS}, batch int", batch_id)
+        waiting = old.where(F.col("batch") == batch_id - 1).select("k", "fire_ms")
+        fired = read_batches(spark, f"{work}/out", f"{TIMERS}, count long", batch_id)
+        # Only timers behind the last watermark can have fired before.
+        last = read_batches(spark, f"{work}/watermark", "ms long", batch_id).agg(F.max("ms")).first()[0]
+        late = F.col("fire_ms") <= F.lit(last) if last is not None else F.lit(False)
+        again = timers.where(late).join(fired.where(late), ["k", "fire_ms"], "left_anti")
+        timers = timers.where(~late).unionByName(again).unionByName(waiting).distinct()
+        due = timers.where(F.col("fire_ms") <= watermark) if watermark is not None else timers
+        counted = running_distinct_count(due, ["k"], "fire_ms", number_bucket("fire_ms", TIMER_BUCKET_MS), "count")
+        before = read_keyed_table(spark, f"{work}/counts", below=batch_id)
+        if before is not None:
+            counted = counted.join(before, "k", "left").withColumn("count", F.col("count") + F.coalesce("_fired", F.lit(0)))
+        write_batch(counted.select("k", "fire_ms", "count"), f"{work}/out", batch_id)
+        own = read_batches(spark, f"{work}/out", f"{TIMERS}, count long, batch int").where(F.col("batch") == batch_id)
+        upsert_by_key(spark, own.groupBy("k").agg(F.max("count").alias("_fired")), f"{work}/counts", "k", batch_id)
+        if watermark is not None:
+            write_batch(timers.where(F.col("fire_ms") > watermark), f"{work}/pending", batch_id)
+            write_batch(spark.range(1).select(F.lit(watermark).cast("long").alias("ms")), f"{work}/watermark", batch_id)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.agg(F.max("ts_ms")).first()[0]
+        last = read_batches(spark, f"{work}/watermark", "ms long", batch_id).agg(F.max("ms")).first()[0]
+        reached = max([t for t in (None if seen is None else seen - 1, last) if t is not None], default=0)
+        fire(batch.select("k", (F.col("ts_ms") + 10).alias("fire_ms")), batch_id, reached)
+
+    _each_batch(rows, step, work)
     if end:
-        bounded.end_input(seq=-1, k="", v=0)
-        run_available(writer)
-    return spark.read.parquet(f"{work}/out")
+        fire(spark.createDataFrame([], TIMERS), next_batch(spark, f"{work}/watermark"), None)
+        make_dirs(spark, f"{work}/ended")
+    return read_batches(spark, f"{work}/out", f"{TIMERS}, count long")
 
 
 def event_time_timer_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Timer firings over the keyed stream, read as a stream."""
     return event_time_timer_stream_job(
-        spark, stream_path(base_dir, "keyed_records"), run_dir(spark, "event_time_timer_stream")
+        spark, stream_path(base_dir, "keyed_records"), run_dir(spark, "event_time_timer_stream"), end=True
     )
 
 
@@ -281,28 +308,70 @@ def interval_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+PAIR_ROWS = "k string, ts timestamp, side int, seq long, v int"
+PAIRS = "k string, left_seq long, left_v int, right_seq long, right_v int, status string"
+
+
 def timeout_pair_join_stream_job(
-    spark: SparkSession, left: str, right: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER, end: bool = True
+    spark: SparkSession,
+    left: str,
+    right: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    end: bool = False,
+    how: str = "full",
 ) -> DataFrame:
-    """One-to-one 10 s timeout pairing of two live streams, with the pending
-    row of each key in state and a timer for its deadline."""
-    lb = BoundedStream(spark, left, KEYED_SCHEMA, f"{work}/control_left", max_files_per_trigger)
-    rb = BoundedStream(spark, right, KEYED_SCHEMA, f"{work}/control_right", max_files_per_trigger)
-
-    def tagged(df: DataFrame, side: int) -> DataFrame:
+    """One-to-one 10 s timeout pairing of two live streams.
+
+    Each input has its own watermark, 10 s behind its largest event time.  Rows
+    wait until both watermarks have passed them and are then paired in
+    event-time order; a key's last row stays open until its timeout is over.
+    A later row is paired with its batch.  With ``end`` all waiting rows come
+    out, and the job cannot go on from ``work``.  ``how`` is as in
+    :func:`eventide.operators.joins.timeout_pairs`.
+    """
+    if path_exists(spark, f"{work}/ended"):
+        raise RuntimeError(f"the pairing in {work} has seen the end of input; start from a new work folder")
+
+    def side(path: str, number: int) -> DataFrame:
+        df = read_stream(spark, path, KEYED_SCHEMA, max_files_per_trigger)
         df = df.where(F.col("k").isNotNull() & F.col("ts").isNotNull())
-        return df.select("k", "ts", epoch_ms("ts").alias("t_ms"), F.lit(side).alias("side"), "seq", "v")
-
-    both = tagged(lb.stream(), 0).unionByName(tagged(rb.stream(), 1)).withWatermark("ts", PAIR_WATERMARK)
-    both = BoundedStream.data_only(both)
-    pairs = state.timeout_pairs(both, PAIR_TIMEOUT_MS)
-    writer = _sink(pairs, f"{work}/out", f"{work}/checkpoint")
-    run_available(writer)
+        return df.select("k", "ts", F.lit(number).alias("side"), "seq", "v")
+
+    def pair(rows: DataFrame, batch_id: int, watermark: int | None) -> None:
+        waiting = read_batches(spark, f"{work}/waiting", f"{PAIR_ROWS}, batch int", batch_id)
+        rows = rows.unionByName(waiting.where(F.col("batch") == batch_id - 1).drop("batch")).persist()
+        t = F.unix_millis("ts")
+        ready = rows if watermark is None else rows.where(t <= watermark)
+        pairs = timeout_pairs(ready.where("side = 0"), ready.where("side = 1"), PAIR_TIMEOUT_MS / 1000)
+        if watermark is not None:
+            # A key's last row may still match while its timeout runs.
+            last = ready.groupBy("k").agg(F.max(F.struct("ts", "side", "seq", "v")).alias("r")).select("k", "r.*")
+            last = last.where(t + PAIR_TIMEOUT_MS > watermark)
+            number = F.when(F.col("left_seq").isNotNull(), 0).otherwise(1)
+            open_end = pairs.where("status = 'expired'").select("k", number.alias("side"), F.coalesce("left_seq", "right_seq").alias("seq"))
+            still = last.join(open_end, ["k", "side", "seq"], "left_semi").select("k", "ts", "side", "seq", "v")
+            write_batch(rows.where(t > watermark).unionByName(still), f"{work}/waiting", batch_id)
+            held = still.select("k", F.col("side").alias("_side"), F.col("seq").alias("_seq"), F.lit("expired").alias("status"))
+            named = pairs.withColumn("_side", number).withColumn("_seq", F.coalesce("left_seq", "right_seq"))
+            pairs = named.join(held, ["k", "_side", "_seq", "status"], "left_anti").select(*pairs.columns)
+        write_batch(pairs, f"{work}/out", batch_id)
+        rows.unpersist()
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        tops = batch.groupBy("side").agg(F.max(F.unix_millis("ts")).alias("ms"))
+        tops = tops.unionByName(read_batches(spark, f"{work}/tops", "side int, ms long", batch_id)).groupBy("side").agg(F.max("ms").alias("ms"))
+        write_batch(tops, f"{work}/tops", batch_id)
+        seen = dict(tops.collect())
+        pair(batch, batch_id, min(seen.values()) - PAIR_DELAY_MS if len(seen) == 2 else 0)
+
+    _each_batch(side(left, 0).unionByName(side(right, 1)), step, work)
     if end:
-        lb.end_input(seq=-1, k="", v=0)
-        rb.end_input(seq=-1, k="", v=0)
-        run_available(writer)
-    return spark.read.parquet(f"{work}/out")
+        pair(spark.createDataFrame([], PAIR_ROWS), next_batch(spark, f"{work}/tops"), None)
+        make_dirs(spark, f"{work}/ended")
+    found = read_batches(spark, f"{work}/out", PAIRS)
+    wanted = {"full": "true", "left": "left_seq IS NOT NULL", "right": "right_seq IS NOT NULL", "inner": "status = 'matched'"}
+    return found.where(wanted[how])
 
 
 def timeout_pair_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,35 +381,45 @@ def timeout_pair_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         stream_path(base_dir, "keyed_records"),
         stream_path(base_dir, "paired_records"),
         run_dir(spark, "timeout_pair_join_stream"),
+        end=True,
     )
 
 
 # ------------------------------------------------------------------ topics
 
 
-def _app_log_records(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    df = stream_topic_records(spark, source, [APP_LOG_TOPIC], max_per_trigger=max_files_per_trigger)
-    df = df.where(F.col("value").isNotNull()).withWatermark("timestamp", REPLAY_WINDOW)
-    return df.dropDuplicatesWithinWatermark(list(RECORD_ID))
+def _app_log_records(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None, kafka_options: dict[str, str] | None
+) -> DataFrame:
+    df = stream_topic_records(spark, source, [APP_LOG_TOPIC], kafka_options, max_files_per_trigger)
+    return df.where(F.col("value").isNotNull())
+
+
+def _once(batch: DataFrame, batch_id: int, work: str, kafka_options: dict[str, str] | None) -> DataFrame:
+    """Landed records may hold replays; a Kafka source gives every offset
+    once."""
+    return batch if kafka_options else new_records(batch, batch_id, f"{work}/seen", RECORD_ID)
 
 
 def log_word_count_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = STATE_FILES_PER_TRIGGER
+    spark: SparkSession,
+    source: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Running word counts over the application log topic read as a stream
-    from its start, per-word counts in checkpointed state."""
-    records = _app_log_records(spark, source, max_files_per_trigger)
-    tokens = log_tokens(records, ["timestamp", "partition", "offset"])
-    counted = state.running_totals(
-        tokens,
-        "word",
-        ["timestamp", "partition", "offset", "pos"],
-        None,
-        "count",
-        ["partition", "offset", "pos", "word", "count"],
-    )
-    run_available(_sink(counted, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    """Running word counts over the application log topic read as a stream,
+    the words' counts kept per batch.  Replayed records do not count again."""
+    columns = ["partition", "offset", "pos", "word", "count"]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        records = _once(batch, batch_id, work, kafka_options)
+        tokens = log_tokens(records, ["timestamp", "partition", "offset"])
+        order, bucket = ["timestamp", "partition", "offset", "pos"], time_bucket("timestamp", LOG_BUCKET_SECONDS)
+        running_totals(tokens, batch_id, work, "word", order, bucket, F.lit(1), "count", columns)
+
+    _each_batch(_app_log_records(spark, source, max_files_per_trigger, kafka_options), count, work)
+    return read_batches(spark, f"{work}/out", "partition int, offset long, pos int, word string, count long")
 
 
 def log_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -359,29 +438,30 @@ def topic_relay_job(
     by its own text, and print every message as a text line.  Both outputs
     come from one read of each micro-batch; the relay log of source ids is
     written per batch id, so a replayed batch overwrites itself."""
-    records = _app_log_records(spark, source, max_files_per_trigger)
     text = utf8_decode("value")
-    relayed = records.select(
-        F.col("partition").alias("src_partition"),
-        F.col("offset").alias("src_offset"),
-        F.lit(RELAY_TARGET).alias("topic"),
-        utf8_encode(text).alias("key"),
-        utf8_encode(text).alias("value"),
-    )
+    schema = "src_partition int, src_offset long, topic string, key binary, value binary"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_topic(batch, path=None if kafka_options else f"{work}/topics", kafka_options=kafka_options)
-        batch.select(print_line("relay", [utf8_decode("value")]).alias("line")).write.mode("overwrite").text(
+        relayed = (
+            _once(batch, batch_id, work, kafka_options)
+            .select(
+                F.col("partition").alias("src_partition"),
+                F.col("offset").alias("src_offset"),
+                F.lit(RELAY_TARGET).alias("topic"),
+                utf8_encode(text).alias("key"),
+                utf8_encode(text).alias("value"),
+            )
+            .persist()
+        )
+        write_topic(relayed, path=None if kafka_options else f"{work}/topics", kafka_options=kafka_options)
+        relayed.select(print_line("relay", [utf8_decode("value")]).alias("line")).write.mode("overwrite").text(
             f"{work}/printed/batch={batch_id}"
         )
-        batch.write.mode("overwrite").parquet(f"{work}/relayed/batch={batch_id}")
-        batch.unpersist()
+        write_batch(relayed, f"{work}/relayed", batch_id)
+        relayed.unpersist()
 
-    run_available(relayed.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{work}/checkpoint"))
-    if not list_dirs(spark, f"{work}/relayed"):
-        return spark.createDataFrame([], "src_partition int, src_offset long, topic string, key binary, value binary")
-    return spark.read.parquet(f"{work}/relayed").select("src_partition", "src_offset", "topic", "key", "value")
+    _each_batch(_app_log_records(spark, source, max_files_per_trigger, kafka_options), deliver, work)
+    return read_batches(spark, f"{work}/relayed", schema)
 
 
 def topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  UTC keeps rendered times stable; AQE
 # coalesces small shuffles, splits skewed join partitions and turns joins with
-# a small measured side into broadcasts at run time (the only broadcasts the
-# jobs make, so each is bounded by the measured size).  Scan splits and
+# a small measured side into broadcasts at run time; when planning, Spark also
+# broadcasts a side whose estimated size is under its threshold.  Scan splits and
 # post-shuffle partitions aim at 256 MB, which fits executor memory while
 # sorting; a cluster run sets spark.sql.shuffle.partitions to a few times its
 # cores and lets AQE coalesce.  Stateful streams fix their number of state
@@ -101,6 +101,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete folder ``path``.  Callers pass only folders that they wrote
+    themselves in the same process."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/eventide/{job}/{uuid.uuid4().hex}"

@@ -25,16 +25,28 @@ RECORD_ID = ("topic", "partition", "offset")
 DEFAULT_OFFSETS_PER_TRIGGER = 5_000_000
 
 
+def stream_options(
+    topics: Sequence[str] | None, kafka_options: dict[str, str], max_per_trigger: int | None = None
+) -> dict[str, str]:
+    """Options of a topic stream; the caller's own take precedence."""
+    return {
+        "startingOffsets": "earliest",
+        "subscribe": ",".join(topics or []),
+        "maxOffsetsPerTrigger": str(max_per_trigger or DEFAULT_OFFSETS_PER_TRIGGER),
+    } | kafka_options
+
+
 def read_topic_records(
     spark: SparkSession,
     path: str | None = None,
     topics: Sequence[str] | None = None,
     kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Batch scan of all partitions of ``topics`` from the earliest offset."""
+    """Batch scan of all partitions of ``topics``, from the earliest offset
+    unless ``kafka_options`` say otherwise."""
     if kafka_options:
-        reader = spark.read.format("kafka").options(**kafka_options)
-        reader = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest")
+        start = {"startingOffsets": "earliest", "endingOffsets": "latest"}
+        reader = spark.read.format("kafka").options(**(start | kafka_options))
         df = reader.option("subscribe", ",".join(topics or [])).load()
         return df.select(*TOPIC_SCHEMA.fieldNames())
     if path is None:
@@ -52,12 +64,11 @@ def stream_topic_records(
     kafka_options: dict[str, str] | None = None,
     max_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream topic records from the start; offsets are kept in the query's
+    """Stream topic records, from the start unless ``kafka_options`` set
+    ``startingOffsets``; offsets are kept in the query's
     checkpoint, so a restart resumes after the last committed batch."""
     if kafka_options:
-        reader = spark.readStream.format("kafka").options(**kafka_options)
-        reader = reader.option("startingOffsets", "earliest").option("subscribe", ",".join(topics or []))
-        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger or DEFAULT_OFFSETS_PER_TRIGGER))
+        reader = spark.readStream.format("kafka").options(**stream_options(topics, kafka_options, max_per_trigger))
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
     if path is None:
         raise ValueError("give a path of landed topic records or kafka_options")

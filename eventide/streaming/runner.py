@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventide.session import make_dirs
+from eventide.session import make_dirs, path_exists
 from eventide.sources.tables import read_stream
 
 # Event time of the end-of-input row: far beyond any data, and inside the
@@ -51,8 +51,20 @@ class BoundedStream:
     max_files_per_trigger: int | None = None
 
     def __post_init__(self) -> None:
+        if path_exists(self.spark, self._ended):
+            raise RuntimeError(f"the input read with {self.control} has been marked as ended; start from a new work folder")
         make_dirs(self.spark, self.control)
 
+    @property
+    def _ended(self) -> str:
+        return f"{self.control.rstrip('/')}_ended"
+
+    def finished(self) -> None:
+        """Record that the run after :meth:`end_input` is complete.  The
+        checkpoint's watermark now lies past all real data, so a further run
+        would drop new rows; it fails instead."""
+        make_dirs(self.spark, self._ended)
+
     def stream(self) -> DataFrame:
         data = read_stream(self.spark, self.source, self.schema, self.max_files_per_trigger)
         control = self.spark.readStream.schema(self.schema).parquet(self.control)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.functions.greetings import (
     SQL_FUNCTIONS,
@@ -11,6 +12,7 @@ from eventide.functions.greetings import (
     checked_hello_binary,
     register_sql_functions,
 )
+from eventide.functions.timefmt import iso_local_time, plain_time
 
 
 def test_wrong_argument_types_are_rejected_before_running(spark):
@@ -42,3 +44,14 @@ def test_sql_functions_are_registered_with_help(spark):
 
 def test_each_sql_function_has_a_description():
     assert all("Usage" in doc for *_, doc in SQL_FUNCTIONS)
+
+
+def test_times_are_utc_in_any_session_zone(spark):
+    # 02:30 UTC that day falls into the hour New York skips for summer time.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = F.timestamp_micros(F.lit(1_772_937_000_250_000))
+        row = spark.range(1).select(plain_time(ts), iso_local_time(ts), plain_time(F.lit(None).cast("timestamp"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == ("2026-03-08 02:30:00", "2026-03-08T02:30:00.25", None)

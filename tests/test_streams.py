@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, rows_of
 from eventide.plans import connected, ordered, streams, text, topics
+from eventide.sources.topic import stream_options
 
 
 def split_files(table: str, order: list[str], parts: int = 4) -> list[str]:
@@ -127,28 +128,115 @@ def test_timer_stream_fires_every_timer_once(spark):
     assert all(sorted(c) == list(range(1, len(c) + 1)) for c in per_key.values())
 
 
-def test_stream_joins_find_batch_pairs(spark):
-    left = split_files("keyed_records", ["arrival_ts", "seq"], parts=2)
-    right = split_files("paired_records", ["arrival_ts", "seq"], parts=2)
-    work = tempfile.mkdtemp(prefix="stream-join-")
-    wj = streams.window_join_stream_job(spark, staged(left, 2), staged(right, 2), work + "/w", max_files_per_trigger=1)
-    batch = rows_of(connected.window_join(spark, data_dir("odd")))
-    got = rows_of(wj)
-    assert not (got - batch)
-    ij = streams.interval_join_stream_job(spark, staged(left, 2), staged(right, 2), work + "/i", max_files_per_trigger=1)
-    assert not (rows_of(ij) - rows_of(connected.interval_join(spark, data_dir("odd"))))
+def scattered(table: str, parts: int = 4) -> str:
+    """The table's rows dealt over files by sequence number, so that every file
+    but the first holds rows far behind the newest."""
+    return staged(split_files(table, ["v", "seq"], parts), parts)
 
 
-def test_pair_stream_on_one_batch_equals_batch(spark):
+def on_time_files(table: str, parts: int = 4) -> str:
+    return staged(split_files(table, ["ts", "seq"], parts), parts)
+
+
+def fresh() -> str:
+    return tempfile.mkdtemp(prefix="stream-work-")
+
+
+def test_late_rows_still_fire_their_timers(spark):
+    out = streams.event_time_timer_stream_job(spark, scattered("keyed_records"), fresh(), 1, end=True)
+    expected = rows_of(ordered.event_time_timer(spark, data_dir("odd")).select("k", "fire_ms"))
+    assert_same(rows_of(out.select("k", "fire_ms")), expected)
+
+
+@pytest.mark.parametrize("job", [streams.window_sum_stream_job, streams.event_time_timer_stream_job])
+def test_an_ended_job_takes_no_more_input(spark, job):
+    paths = split_files("keyed_records", ["ts", "seq"])
+    work = fresh()
+    job(spark, staged(paths, 2), work)
+    job(spark, staged(paths, 4), work, end=True)
+    with pytest.raises(RuntimeError, match="new work folder"):
+        job(spark, staged(paths, 4), work)
+
+
+def test_stream_joins_find_all_pairs_on_time(spark):
+    left, right = on_time_files("keyed_records", 2), on_time_files("paired_records", 2)
+    for job, batch in (
+        (streams.window_join_stream_job, connected.window_join),
+        (streams.interval_join_stream_job, connected.interval_join),
+    ):
+        want = rows_of(batch(spark, data_dir("odd")))
+        # Both inputs advance together, so no row is behind by ten seconds.
+        assert want and not rows_of(job(spark, left, right, fresh(), 1)) - want
+        assert_same(rows_of(job(spark, left, right, fresh())), want)
+
+
+def test_pair_stream_equals_batch_for_any_files(spark):
     base = data_dir("odd")
-    work = tempfile.mkdtemp(prefix="stream-pairs-")
+    want = rows_of(connected.timeout_pair_join(spark, base))
+    for parts in (1, 3):
+        left, right = on_time_files("keyed_records", parts), on_time_files("paired_records", parts)
+        assert_same(rows_of(streams.timeout_pair_join_stream_job(spark, left, right, fresh(), 1, end=True)), want)
+
+
+def test_pair_stream_loses_no_late_row(spark):
     out = streams.timeout_pair_join_stream_job(
-        spark,
-        os.path.join(base, "keyed_records.parquet*"),
-        os.path.join(base, "paired_records.parquet*"),
-        work,
+        spark, scattered("keyed_records"), scattered("paired_records"), fresh(), 1, end=True
     )
-    assert_same(rows_of(out), rows_of(connected.timeout_pair_join(spark, base)))
+    for side, table in (("left_seq", "keyed_records"), ("right_seq", "paired_records")):
+        rows = spark.read.parquet(os.path.join(data_dir("odd"), f"{table}.parquet")).where("k IS NOT NULL AND ts IS NOT NULL")
+        assert_same(rows_of(out.where(f"{side} IS NOT NULL").select(side)), rows_of(rows.select("seq")))
+
+
+def one_partition_files() -> list[str]:
+    """The application log's records, a file for each topic partition, and a
+    replay of the first file at the end."""
+    data = pq.read_table(os.path.join(data_dir("odd"), "topic_records.parquet"))
+    folder = tempfile.mkdtemp(prefix="stream-topic-")
+    kinds = sorted(set(data.column("partition").to_pylist()))
+    paths = []
+    for i, kind in enumerate([*kinds, kinds[0]]):
+        paths.append(os.path.join(folder, f"part-{i:03d}.parquet"))
+        pq.write_table(data.filter(pc.equal(data.column("partition"), kind)), paths[-1])
+        os.utime(paths[-1], (1_700_000_000 + i, 1_700_000_000 + i))
+    return paths
+
+
+def test_relay_delivers_every_record_once(spark):
+    out = two_runs(lambda **kw: streams.topic_relay_job(spark, **kw), one_partition_files())
+    records = topics.records(spark, data_dir("odd")).where("topic = 'svc_app_log' AND value IS NOT NULL")
+    assert_same(rows_of(out.select("src_partition", "src_offset")), rows_of(records.select("partition", "offset")))
+    assert out.where("key != value").isEmpty()
+
+
+def test_log_words_count_no_replay(spark):
+    out = two_runs(lambda **kw: streams.log_word_count_job(spark, **kw), one_partition_files())
+    totals = out.groupBy("word").agg(F.max("count").alias("n"), F.count(F.lit(1)).alias("rows"))
+    assert totals.where("n != rows").isEmpty()
+    assert_same(rows_of(totals.select("word", "n")), rows_of(topics.log_word_totals(spark, data_dir("odd")).select("word", "n")))
+
+
+def test_topic_sinks_write_every_message(spark):
+    base = data_dir("odd")
+    lines = streams.sink_topic(spark, base)
+    want = spark.read.parquet(os.path.join(base, "text_lines.parquet")).select("line_id", F.col("value").cast("binary").alias("value"))
+    assert_same(rows_of(lines.select("line_id", "value")), rows_of(want))
+    assert lines.where("key != value").isEmpty()
+
+
+def test_many_versions_are_compacted(spark):
+    table = fresh() + "/t"
+    for v in range(34):
+        rows = spark.createDataFrame([(f"k{v % 5}", v), (f"own{v}", v)], "word string, n long")
+        streams.upsert_by_key(spark, rows, table, "word", v)
+    got = dict(tuple(r) for r in streams.read_keyed_table(spark, table).collect())
+    assert got == {f"k{v % 5}": v for v in range(34)} | {f"own{v}": v for v in range(34)}
+    assert len(os.listdir(table)) < 25
+
+
+def test_topic_options_keep_the_callers_start():
+    options = stream_options(["a", "b"], {"startingOffsets": "latest", "kafka.bootstrap.servers": "host:1"})
+    assert options["startingOffsets"] == "latest" and options["subscribe"] == "a,b"
+    assert stream_options(["a"], {})["startingOffsets"] == "earliest"
 
 
 def test_upsert_replay_rebuilds_the_same_version(spark):
