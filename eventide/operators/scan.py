@@ -21,8 +21,9 @@ which the jobs skip anyway.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +107,31 @@ def running_sum(
     return running_agg(df, keys, order, bucket, value, out, "sum")
 
 
+def running_fold(
+    df: DataFrame, key: str, order: Sequence[str], value: str, reducer: Callable[[int, int], int], out: str
+) -> DataFrame:
+    """Add ``out`` (bigint): ``reducer`` folded over the key's values in
+    ``order``, the first value being the seed.
+
+    The reducer may be any function of the fold so far and the next value, so
+    a key's rows are taken one after another in one task, streamed in sorted
+    batches.  Sums, minima and maxima of hot keys are faster with
+    :func:`running_agg`."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        started, current, total = False, None, 0
+        for batch in batches:
+            folded = []
+            for k, v in zip(batch.column(key).to_pylist(), batch.column(value).to_pylist(), strict=True):
+                total = reducer(total, v) if started and k == current else v
+                started, current = True, k
+                folded.append(total)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(folded, pa.int64())], names=[*batch.schema.names, out])
+
+    schema = ", ".join(f"`{c}` {t}" for c, t in df.dtypes) + f", `{out}` bigint"
+    return df.repartition(key).sortWithinPartitions(key, *order).mapInArrow(fold, schema)
+
+
 def previous_value(
     df: DataFrame,
     keys: Sequence[str],

@@ -254,6 +254,20 @@ def timeout_pair_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeout_pairs(_keyed_timed(left), _keyed_timed(right), PAIR_TIMEOUT_SECONDS)
 
 
+def timeout_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every left record of the pairing, with its partner if one came within
+    10 s."""
+    left, right = _sides(spark, base_dir)
+    return timeout_pairs(_keyed_timed(left), _keyed_timed(right), PAIR_TIMEOUT_SECONDS, how="left")
+
+
+def timeout_right_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every right record of the pairing, with its partner if one came within
+    10 s."""
+    left, right = _sides(spark, base_dir)
+    return timeout_pairs(_keyed_timed(left), _keyed_timed(right), PAIR_TIMEOUT_SECONDS, how="right")
+
+
 def timeout_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     """The side output of the pairing: key, side and sequence number of each
     record whose pairing timed out."""
@@ -292,6 +306,10 @@ FROM d WHERE odd = 0)
 
 TIMEOUT_PAIR_JOIN_SQL = _PAIRS_SQL + "SELECT * FROM pairs"
 
+TIMEOUT_LEFT_JOIN_SQL = _PAIRS_SQL + "SELECT * FROM pairs WHERE left_seq IS NOT NULL"
+
+TIMEOUT_RIGHT_JOIN_SQL = _PAIRS_SQL + "SELECT * FROM pairs WHERE right_seq IS NOT NULL"
+
 TIMEOUT_UNMATCHED_SQL = _PAIRS_SQL + """
 SELECT k, CASE WHEN left_seq IS NOT NULL THEN 'left' ELSE 'right' END AS side,
        coalesce(left_seq, right_seq) AS seq

@@ -17,6 +17,7 @@ from eventide.operators.scan import (
     previous_value,
     prior_max,
     running_distinct_count,
+    running_fold,
     running_sum as keyed_running_sum,
     time_bucket,
 )
@@ -74,6 +75,25 @@ FROM keyed_records WHERE k IS NOT NULL AND v IS NOT NULL
 """
 
 
+def running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A balance per key that never falls below zero after its first record:
+    a running fold with a reducer of its own."""
+    df = keyed(spark, base_dir).where(F.col("k").isNotNull() & F.col("v").isNotNull())
+    folded = running_fold(df, "k", ARRIVAL, "v", lambda balance, v: max(balance + v, 0), "balance")
+    return folded.select("seq", "k", "v", "balance")
+
+
+# The balance is the running sum less its lowest negative value from the
+# second record on.
+RUNNING_BALANCE_SQL = """
+WITH s AS (SELECT seq, k, v, row_number() OVER w AS n, sum(v::BIGINT) OVER w AS total FROM keyed_records
+           WHERE k IS NOT NULL AND v IS NOT NULL
+           WINDOW w AS (PARTITION BY k ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT seq, k, v, (total - least(0, coalesce(min(CASE WHEN n > 1 THEN total END)
+       OVER (PARTITION BY k ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)))::BIGINT AS balance FROM s
+"""
+
+
 def keyed_value_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record with the value its key held before it (the previous
     record's value in arrival order)."""

@@ -3,10 +3,13 @@ small tables and on the odd tables (nulls, copies, dirty keys)."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from conftest import assert_same, data_dir, duck, rows_of, sql_rows
+from conftest import assert_same, data_dir, duck, norm, rows_of, sql_rows
 from eventide.plans import connected, functions, keyed, ordered, text, topics
+from eventide.sources.tables import KEYED_SCHEMA
 
 CASES = {
     "tumbling_window": (keyed.tumbling_window, keyed.TUMBLING_WINDOW_SQL),
@@ -38,6 +41,7 @@ CASES = {
     "time_format": (keyed.time_format, keyed.TIME_FORMAT_SQL),
     "running_sum": (ordered.running_sum, ordered.RUNNING_SUM_SQL),
     "running_reduce": (ordered.running_reduce, ordered.RUNNING_REDUCE_SQL),
+    "running_balance": (ordered.running_balance, ordered.RUNNING_BALANCE_SQL),
     "keyed_value_state": (ordered.keyed_value_state, ordered.KEYED_VALUE_STATE_SQL),
     "keyed_process": (ordered.keyed_process, ordered.KEYED_PROCESS_SQL),
     "event_time_timer": (ordered.event_time_timer, ordered.EVENT_TIME_TIMER_SQL),
@@ -55,6 +59,8 @@ CASES = {
     "window_left_join": (connected.window_left_join, connected.WINDOW_LEFT_JOIN_SQL),
     "window_right_join": (connected.window_right_join, connected.WINDOW_RIGHT_JOIN_SQL),
     "timeout_pair_join": (connected.timeout_pair_join, connected.TIMEOUT_PAIR_JOIN_SQL),
+    "timeout_left_join": (connected.timeout_left_join, connected.TIMEOUT_LEFT_JOIN_SQL),
+    "timeout_right_join": (connected.timeout_right_join, connected.TIMEOUT_RIGHT_JOIN_SQL),
     "timeout_unmatched": (connected.timeout_unmatched, connected.TIMEOUT_UNMATCHED_SQL),
     "source_text_file": (text.source_text_file, text.SOURCE_TEXT_FILE_SQL),
     "flat_map_tokens": (text.flat_map_tokens, text.FLAT_MAP_TOKENS_SQL),
@@ -83,3 +89,18 @@ def test_matches_sql(spark, tables, name):
     base, con = tables
     job, sql = CASES[name]
     assert_same(rows_of(job(spark, base)), sql_rows(con, sql))
+
+
+def test_window_process_adds_one_processing_time(spark, tables):
+    base, con = tables
+    found = keyed.window_process(spark, base)
+    want = con.execute(f"SELECT window_start, k, v_sum FROM ({keyed.WINDOW_SUM_SQL})")
+    assert_same(rows_of(found.select("window_start", "k", "v_sum")), Counter(tuple(norm(v) for v in r) for r in want.fetchall()))
+    assert found.select("processed_at").distinct().count() == 1
+    assert found.where("window_end != window_start + INTERVAL 1 MINUTE").isEmpty()
+
+
+def test_routed_jobs_take_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], KEYED_SCHEMA).write.parquet(f"{tmp_path}/keyed_records.parquet")
+    for job in (keyed.side_output, ordered.keyed_timer_report, ordered.running_balance):
+        assert job(spark, str(tmp_path)).collect() == []
