@@ -19,6 +19,8 @@ input; the ``(spark, base_dir)`` functions run them on a table folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +28,16 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import strip_cr, utf8_decode, utf8_encode
 from eventide.functions.timefmt import epoch_ms
-from eventide.operators.joins import interval_join, timeout_pairs
+from eventide.operators.joins import timeout_pairs
 from eventide.operators.scan import number_bucket, running_distinct_count, time_bucket
 from eventide.operators.transforms import print_line
 from eventide.operators.words import tokenize
 from eventide.plans.ordered import KEYED_BUCKET_SECONDS, TIMER_BUCKET_MS
-from eventide.plans.text import LINE_BUCKET, RELAY_TOPIC
+from eventide.plans.text import LINE_BUCKET, LOG_TOPIC, RELAY_TOPIC, log_messages
 from eventide.plans.topics import APP_LOG_TOPIC, KEYED_OUT_TOPIC, LOG_BUCKET_SECONDS, keyed_messages, log_tokens
 from eventide.session import make_dirs, path_exists, run_dir
 from eventide.sources.tables import KEYED_SCHEMA, LINE_SCHEMA, read_stream, stream_path
-from eventide.sources.topic import RECORD_ID, stream_topic_records, write_topic
+from eventide.sources.topic import RECORD_ID, read_topic_records, stream_topic_records, write_topic
 from eventide.streaming.batches import (
     new_records,
     next_batch,
@@ -45,58 +47,13 @@ from eventide.streaming.batches import (
     upsert_by_key,
     write_batch,
 )
-from eventide.streaming.runner import BoundedStream, run_available
+from eventide.streaming.runner import each_batch, file_sink, run_available
 
-WINDOW_WATERMARK = "1 millisecond"
-JOIN_WATERMARK = "10 seconds"
 PAIR_TIMEOUT_MS = 10_000
 PAIR_DELAY_MS = 10_000
 RELAY_TARGET = "svc_app_log_relay"
-
-
-def _sink(df: DataFrame, out: str, checkpoint: str, mode: str = "append"):
-    return (
-        df.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(mode)
-    )
-
-
-def _each_batch(df: DataFrame, step: Callable[[DataFrame, int], None], work: str) -> None:
-    """Run ``step`` on every available micro-batch."""
-    run_available(df.writeStream.foreachBatch(step).option("checkpointLocation", f"{work}/checkpoint"))
-
-
-# ---------------------------------------------------------------- windows
-
-
-def window_sum_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None, end: bool = False
-) -> DataFrame:
-    """Keyed one-minute window counts and sums with a 1 ms watermark delay,
-    each window emitted once, after it closes.  With ``end``, the end of
-    input is marked after the available files so every window is emitted."""
-    bounded = BoundedStream(spark, source, KEYED_SCHEMA, f"{work}/control", max_files_per_trigger)
-    rows = bounded.stream().where(F.col("k").isNotNull() & F.col("v").isNotNull() & F.col("ts").isNotNull())
-    sums = (
-        BoundedStream.data_only(rows.withWatermark("ts", WINDOW_WATERMARK))
-        .groupBy(F.window("ts", "1 minute").alias("w"), "k")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("v").cast("bigint")).alias("v_sum"))
-        .select(F.col("w.start").alias("window_start"), "k", "n", "v_sum")
-    )
-    writer = _sink(sums, f"{work}/out", f"{work}/checkpoint")
-    run_available(writer)
-    if end:
-        bounded.end_input(seq=-1, k="", v=0)
-        run_available(writer)
-        bounded.finished()
-    return spark.read.parquet(f"{work}/out")
-
-
-def window_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed window sums over the keyed stream, read as a stream."""
-    return window_sum_stream_job(spark, stream_path(base_dir, "keyed_records"), run_dir(spark, "window_sum_stream"), end=True)
+#: When the registered tail of the application log starts to follow it.
+TAIL_START = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
 
 
 # ------------------------------------------------------------- running state
@@ -113,7 +70,7 @@ def running_sum_stream_job(
         order, bucket = ["arrival_ts", "seq"], time_bucket("arrival_ts", KEYED_BUCKET_SECONDS)
         running_totals(batch, batch_id, work, "k", order, bucket, F.col("v"), "total", ["seq", "k", "v", "total"])
 
-    _each_batch(rows, add, work)
+    each_batch(rows, add, work)
     return read_batches(spark, f"{work}/out", "seq long, k string, v int, total long")
 
 
@@ -134,7 +91,7 @@ def word_count_stream_job(
         order, bucket = ["line_id", "pos"], number_bucket("line_id", LINE_BUCKET)
         running_totals(tokens, batch_id, work, "word", order, bucket, F.lit(1), "count", ["line_id", "pos", "word", "count"])
 
-    _each_batch(lines, count, work)
+    each_batch(lines, count, work)
     return read_batches(spark, f"{work}/out", "line_id long, pos int, word string, count long")
 
 
@@ -143,27 +100,32 @@ def word_count_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_stream_job(spark, stream_path(base_dir, "text_lines"), run_dir(spark, "word_count_line_stream"))
 
 
-def word_totals_stream_job(
-    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Word totals from a line stream, merged into a keyed output table after
-    every micro-batch; a batch writes only the words that it changed."""
-    lines = read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
-    table = f"{work}/table"
+def _word_table(rows: DataFrame, tokens: Callable[[DataFrame], DataFrame], work: str) -> DataFrame:
+    """Keep a table of word totals up to date with a stream."""
+    spark, table = rows.sparkSession, f"{work}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = tokenize(batch, "value", []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        counts = tokens(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         before = read_keyed_table(spark, table, below=batch_id)
         if before is not None:
             before = before.withColumnRenamed("n", "_before")
             counts = counts.join(before, "word", "left").select("word", (F.col("n") + F.coalesce("_before", F.lit(0))).alias("n"))
         upsert_by_key(spark, counts, table, "word", batch_id)
 
-    _each_batch(lines, merge, work)
+    each_batch(rows, merge, work)
     result = read_keyed_table(spark, table)
     return spark.createDataFrame([], "word string, n long") if result is None else result
 
 
+def word_totals_stream_job(
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Word totals from a line stream, merged into a keyed output table after
+    every micro-batch; a batch writes only the words that it changed."""
+    lines = read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
+    return _word_table(lines, lambda batch: tokenize(batch, "value", []), work)
+
+
 def word_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word totals maintained from text lines arriving as a stream."""
     return word_totals_stream_job(spark, stream_path(base_dir, "text_lines"), run_dir(spark, "word_totals_stream"))
@@ -176,7 +138,7 @@ def source_line_stream_job(
     endings removed."""
     lines = read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
     landed = lines.select("line_id", "path", "ts", strip_cr("value").alias("value"))
-    run_available(_sink(landed, f"{work}/out", f"{work}/checkpoint"))
+    run_available(file_sink(landed, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -234,7 +196,7 @@ def event_time_timer_stream_job(
         reached = max([t for t in (None if seen is None else seen - 1, last) if t is not None], default=0)
         fire(batch.select("k", (F.col("ts_ms") + 10).alias("fire_ms")), batch_id, reached)
 
-    _each_batch(rows, step, work)
+    each_batch(rows, step, work)
     if end:
         fire(spark.createDataFrame([], TIMERS), next_batch(spark, f"{work}/watermark"), None)
         make_dirs(spark, f"{work}/ended")
@@ -251,63 +213,6 @@ def event_time_timer_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- joins
 
 
-def _join_inputs(spark: SparkSession, left: str, right: str, max_files_per_trigger: int | None):
-    def side(path: str) -> DataFrame:
-        df = read_stream(spark, path, KEYED_SCHEMA, max_files_per_trigger)
-        return df.where(F.col("k").isNotNull() & F.col("ts").isNotNull()).withWatermark("ts", JOIN_WATERMARK)
-
-    return side(left), side(right)
-
-
-def window_join_stream_job(
-    spark: SparkSession, left: str, right: str, work: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """5 ms window join of two live streams; join state is evicted once the
-    watermark (10 s behind each input) passes a window."""
-    l, r = _join_inputs(spark, left, right, max_files_per_trigger)
-    lw = l.select(F.window("ts", "5 milliseconds").alias("w"), "k", F.col("seq").alias("left_seq"), F.col("v").alias("left_v"))
-    rw = r.select(F.window("ts", "5 milliseconds").alias("w"), "k", F.col("seq").alias("right_seq"), F.col("v").alias("right_v"))
-    joined = lw.join(rw, on=["w", "k"], how="inner").select(
-        F.col("w.start").alias("window_start"), "k", "left_seq", "left_v", "right_seq", "right_v"
-    )
-    run_available(_sink(joined, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
-
-
-def window_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 5 ms window join between the two keyed streams, read as streams."""
-    return window_join_stream_job(
-        spark,
-        stream_path(base_dir, "keyed_records"),
-        stream_path(base_dir, "paired_records"),
-        run_dir(spark, "window_join_stream"),
-    )
-
-
-def interval_join_stream_job(
-    spark: SparkSession, left: str, right: str, work: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Interval join (-1 ms to +2 ms) of two live streams.  The time range is
-    part of the join condition, so the watermark bounds the join state; the
-    key is joined together with a short time bucket, so a hot key is spread
-    over partitions."""
-    l, r = _join_inputs(spark, left, right, max_files_per_trigger)
-    joined = interval_join(l, r, -1, 2)
-    joined = joined.select("k", "left_seq", "left_v", "right_seq", "right_v", "result_ts")
-    run_available(_sink(joined, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
-
-
-def interval_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The interval join between the two keyed streams, read as streams."""
-    return interval_join_stream_job(
-        spark,
-        stream_path(base_dir, "keyed_records"),
-        stream_path(base_dir, "paired_records"),
-        run_dir(spark, "interval_join_stream"),
-    )
-
-
 PAIR_ROWS = "k string, ts timestamp, side int, seq long, v int"
 PAIRS = "k string, left_seq long, left_v int, right_seq long, right_v int, status string"
 
@@ -365,7 +270,7 @@ def timeout_pair_join_stream_job(
         seen = dict(tops.collect())
         pair(batch, batch_id, min(seen.values()) - PAIR_DELAY_MS if len(seen) == 2 else 0)
 
-    _each_batch(side(left, 0).unionByName(side(right, 1)), step, work)
+    each_batch(side(left, 0).unionByName(side(right, 1)), step, work)
     if end:
         pair(spark.createDataFrame([], PAIR_ROWS), next_batch(spark, f"{work}/tops"), None)
         make_dirs(spark, f"{work}/ended")
@@ -418,7 +323,7 @@ def log_word_count_job(
         order, bucket = ["timestamp", "partition", "offset", "pos"], time_bucket("timestamp", LOG_BUCKET_SECONDS)
         running_totals(tokens, batch_id, work, "word", order, bucket, F.lit(1), "count", columns)
 
-    _each_batch(_app_log_records(spark, source, max_files_per_trigger, kafka_options), count, work)
+    each_batch(_app_log_records(spark, source, max_files_per_trigger, kafka_options), count, work)
     return read_batches(spark, f"{work}/out", "partition int, offset long, pos int, word string, count long")
 
 
@@ -460,7 +365,7 @@ def topic_relay_job(
         write_batch(relayed, f"{work}/relayed", batch_id)
         relayed.unpersist()
 
-    _each_batch(_app_log_records(spark, source, max_files_per_trigger, kafka_options), deliver, work)
+    each_batch(_app_log_records(spark, source, max_files_per_trigger, kafka_options), deliver, work)
     return read_batches(spark, f"{work}/relayed", schema)
 
 
@@ -469,6 +374,78 @@ def topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_relay_job(spark, stream_path(base_dir, "topic_records"), run_dir(spark, "topic_relay"))
 
 
+def publish_relay_count_job(
+    spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The log chain over landed topics: publish lines as log messages, relay
+    them to a second topic keyed by their own text, and keep word totals of
+    what arrives there.
+
+    Each stage is a stream with its own checkpoint that reads only what the
+    stage before it has committed, so every line counts once across restarts.
+    """
+    lines = read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
+    published = log_messages(lines, LOG_TOPIC).select("topic", "key", "value")
+    run_available(file_sink(published, f"{work}/published", f"{work}/publish_checkpoint"))
+
+    arrived = read_stream(spark, f"{work}/published", published.schema, max_files_per_trigger)
+    relayed = arrived.select(F.lit(f"{LOG_TOPIC}_relay").alias("topic"), F.col("value").alias("key"), "value")
+    run_available(file_sink(relayed, f"{work}/relayed", f"{work}/relay_checkpoint"))
+
+    messages = read_stream(spark, f"{work}/relayed", relayed.schema, max_files_per_trigger)
+    return _word_table(messages, lambda batch: log_tokens(batch, []), f"{work}/count")
+
+
+def publish_relay_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word totals of the text lines after the whole log chain."""
+    return publish_relay_count_job(spark, stream_path(base_dir, "text_lines"), run_dir(spark, "publish_relay_count"))
+
+
+def topic_tail_job(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    start: str | dict[int, int] = "latest",
+    at: dt.datetime | None = None,
+    max_files_per_trigger: int | None = None,
+    kafka_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Follow the application log from a chosen position: ``earliest``,
+    ``latest`` or the first offset wanted of each partition.
+
+    ``latest`` is just after the highest offset of each partition; for landed
+    records ``at`` may name an earlier moment, whose latest position counts.
+    Partitions without a position are read from their beginning.  Positions are
+    fixed by the first run; a later one goes on from the checkpoint.
+    """
+    if kafka_options:
+        given = json.dumps({APP_LOG_TOPIC: {str(p): o for p, o in start.items()}}) if isinstance(start, dict) else start
+        kafka_options = {"startingOffsets": given} | kafka_options
+    elif not path_exists(spark, f"{work}/start/_SUCCESS"):
+        if start == "latest":
+            backlog = read_topic_records(spark, source, [APP_LOG_TOPIC])
+            backlog = backlog if at is None else backlog.where(F.col("timestamp") < F.lit(at))
+            positions = backlog.groupBy("partition").agg((F.max("offset") + 1).alias("first"))
+        else:
+            positions = spark.createDataFrame([] if start == "earliest" else list(start.items()), "partition int, first long")
+        positions.write.mode("overwrite").parquet(f"{work}/start")
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        if not kafka_options:
+            positions = spark.read.schema("partition int, first long").parquet(f"{work}/start")
+            batch = batch.join(positions, "partition", "left").where("first IS NULL OR offset >= first").select(batch.columns)
+        fresh = _once(batch, batch_id, work, kafka_options)
+        write_batch(fresh.select("partition", "offset", utf8_decode("value").alias("value")), f"{work}/out", batch_id)
+
+    each_batch(_app_log_records(spark, source, max_files_per_trigger, kafka_options), follow, work)
+    return read_batches(spark, f"{work}/out", "partition int, offset long, value string")
+
+
+def topic_tail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The application log from its latest position at ``TAIL_START`` on."""
+    return topic_tail_job(spark, stream_path(base_dir, "topic_records"), run_dir(spark, "topic_tail"), at=TAIL_START)
+
+
 def sink_topic_job(
     spark: SparkSession,
     source: str,
@@ -488,7 +465,7 @@ def sink_topic_job(
         return lines.sparkSession.read.schema(LINE_SCHEMA).parquet(source).select(
             "line_id", F.lit(RELAY_TOPIC).alias("topic"), utf8_encode("value").alias("key"), utf8_encode("value").alias("value")
         )
-    run_available(_sink(messages, f"{work}/topic", f"{work}/checkpoint"))
+    run_available(file_sink(messages, f"{work}/topic", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/topic")
 
 
@@ -512,7 +489,7 @@ def sink_topic_keyed_job(
         writer = messages.select("topic", "key", "value").writeStream.format("kafka").options(**kafka_options)
         run_available(writer.option("checkpointLocation", f"{work}/checkpoint"))
         return keyed_messages(spark.read.schema(KEYED_SCHEMA).parquet(source), KEYED_OUT_TOPIC)
-    run_available(_sink(messages, f"{work}/topic", f"{work}/checkpoint"))
+    run_available(file_sink(messages, f"{work}/topic", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/topic")
 
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from eventide.functions.text import WHITESPACE, java_split, java_trim, strip_prefix, utf8_decode, utf8_encode
 from eventide.functions.timefmt import iso_local_time
 from eventide.operators.scan import time_bucket
+from eventide.operators.transforms import with_route, write_routes
 from eventide.operators.words import running_word_count, tokenize, word_totals
 from eventide.session import list_dirs, run_dir
 from eventide.sources.tables import read_table, table_path
 from eventide.sources.topic import (
+    RECORD_ID,
     decode_records,
     distinct_records,
     offsets_read,
@@ -104,6 +106,45 @@ def text_strip_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("topic", "partition", "offset", log_body("value").alias("body"))
 
 
+#: A log message: a bracketed time, a space and text.
+LOG_FORMAT = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\] "
+LOG_COLUMNS = "topic string, partition int, offset long, log_ts timestamp, text string, key binary, value binary, route string"
+
+
+def parse_log(df: DataFrame, out_dir: str) -> DataFrame:
+    """Write records that follow the log format as times and texts under
+    ``out_dir/route=parsed`` and all others, their bytes unchanged, under
+    ``out_dir/route=quarantine``, in one pass; return the first.
+
+    The time is read as UTC and must exist; the decoded message is trimmed
+    before it is parsed.
+    """
+    message = F.col("message")
+    parts = [F.substring(message, at, n).cast("int") for at, n in ((2, 4), (7, 2), (10, 2), (13, 2), (16, 2), (19, 2))]
+    time = F.when(message.rlike(LOG_FORMAT), F.try_make_timestamp(*parts, F.lit("UTC")))
+    parsed = F.col("log_ts").isNotNull()
+    routed = with_route(
+        df.withColumn("message", java_trim(utf8_decode("value"))).withColumn("log_ts", time), ~parsed, "quarantine", "parsed"
+    )
+    write_routes(
+        routed.select(
+            *RECORD_ID,
+            "log_ts",
+            F.when(parsed, strip_prefix(message)).alias("text"),
+            *[F.when(~parsed, F.col(c)).alias(c) for c in ("key", "value")],
+            "route",
+        ),
+        out_dir,
+    )
+    found = df.sparkSession.read.schema(LOG_COLUMNS).parquet(out_dir).where("route = 'parsed'")
+    return found.select(*RECORD_ID, "log_ts", "text")
+
+
+def log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Times and texts of the log messages of all topics."""
+    return parse_log(records(spark, base_dir), run_dir(spark, "log_parse"))
+
+
 def log_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total word occurrences over the application log topic."""
     df = records(spark, base_dir).where((F.col("topic") == APP_LOG_TOPIC) & F.col("value").isNotNull())

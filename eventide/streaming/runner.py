@@ -14,6 +14,7 @@ never fires.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,16 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def file_sink(df: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
+    """Append a stream's rows to Parquet files, each micro-batch once."""
+    return df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+
+
+def each_batch(df: DataFrame, step: Callable[[DataFrame, int], None], work: str) -> None:
+    """Run ``step`` on every available micro-batch."""
+    run_available(df.writeStream.foreachBatch(step).option("checkpointLocation", f"{work}/checkpoint"))
+
+
 @dataclass
 class BoundedStream:
     """A file stream source plus a control folder that can mark its end."""
@@ -89,3 +100,16 @@ class BoundedStream:
             else:
                 row[field.name] = None
         self.spark.createDataFrame([row], self.schema).write.mode("append").parquet(self.control)
+
+
+def run_bounded(writer: DataStreamWriter, inputs: list[BoundedStream], end: bool, **values: object) -> None:
+    """Run ``writer`` on everything available; with ``end``, mark the end of
+    all ``inputs`` then, so that every open window comes out.  ``values`` fill
+    columns of the end-of-input row that a query's filters need."""
+    run_available(writer)
+    if end:
+        for bounded in inputs:
+            bounded.end_input(**values)
+        run_available(writer)
+        for bounded in inputs:
+            bounded.finished()

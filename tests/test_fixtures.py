@@ -13,6 +13,7 @@ from eventide.functions.text import java_trim, space_tokens, strip_prefix, word_
 from eventide.operators.joins import interval_join, timeout_pairs, window_cogroup_summary, window_join, window_outer_join
 from eventide.operators.scan import number_bucket, running_sum
 from eventide.operators.windows import bounds_label, first_by, last_by, max_record_by, min_record_by, window_agg
+from eventide.plans import topics
 
 SCHEMA = "seq long, k string, v int, ts timestamp, arrival_ts timestamp"
 
@@ -253,3 +254,24 @@ def test_map_rows_pandas_forwards_every_row(spark):
     df = keyed_rows(spark, F1)
     out = map_rows_pandas(df.select("seq", "k", "v"), lambda it: (pdf for pdf in it), "seq long, k string, v int")
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in df.select("seq", "k", "v").collect())
+
+
+def test_log_messages_are_parsed_or_quarantined(spark, tmp_path):
+    # Made-up messages: good ones, and ones that break the format somewhere.
+    good = {
+        b"[2026-03-05 12:00:01] hello": ("2026-03-05 12:00:01", "hello"),
+        b" \t[2024-02-29 23:59:59]   a  b\r\n": ("2024-02-29 23:59:59", "  a  b"),
+        b"[2026-03-08 02:30:00] \xff": ("2026-03-08 02:30:00", "\ufffd"),
+        b"[2026-01-01 00:00:00] one\ntwo": ("2026-01-01 00:00:00", "one\ntwo"),
+    }
+    bad = [
+        None, b"", b"ok", b"[2026-03-05 12:00:01] ", b"[2026-02-29 12:00:01] x", b"[2026-03-05 24:00:00] x",
+        b"[2026-03-05 12:00:60] x", b"[2026-03-05 12:00:01]x", "[\u0662026-03-05 12:00:01] x".encode(), b"x [2026-03-05 12:00:01] x",
+    ]
+    rows = [("t", 0, i, None if i % 2 else b"k", value) for i, value in enumerate([*good, *bad])]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+    found = topics.parse_log(df, str(tmp_path / "log"))
+    at = F.date_format("log_ts", "yyyy-MM-dd HH:mm:ss")
+    assert {r.offset: (r.at, r.text) for r in found.select("offset", at.alias("at"), "text").collect()} == dict(enumerate(good.values()))
+    kept = spark.read.schema(topics.LOG_COLUMNS).parquet(str(tmp_path / "log")).where("route = 'quarantine'")
+    assert {(r.offset, r.key, r.value) for r in kept.collect()} == {(r[2], r[3], r[4]) for r in rows[len(good) :]}

@@ -4,8 +4,10 @@ restart from the checkpoint in between, against the batch jobs."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from collections import Counter, defaultdict
+from datetime import timezone
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, rows_of
-from eventide.plans import connected, ordered, streams, text, topics
+from eventide.plans import connected, keyed, ordered, streams, text, topics, window_streams
 from eventide.sources.topic import stream_options
 
 
@@ -105,7 +107,7 @@ def _late_free_windows(spark):
 def test_window_sum_stream_counts_on_time_rows(spark):
     paths = split_files("keyed_records", ["arrival_ts", "seq"])
     out = two_runs(
-        lambda **kw: streams.window_sum_stream_job(spark, **kw), paths, first={"end": False}, second={"end": True}
+        lambda **kw: window_streams.window_sum_stream_job(spark, **kw), paths, first={"end": False}, second={"end": True}
     )
     got = {(r.w, r.k): r.n for r in out.select((F.unix_micros("window_start") / 60_000_000).cast("long").alias("w"), "k", "n").collect()}
     on_time, total = _late_free_windows(spark)
@@ -148,7 +150,7 @@ def test_late_rows_still_fire_their_timers(spark):
     assert_same(rows_of(out.select("k", "fire_ms")), expected)
 
 
-@pytest.mark.parametrize("job", [streams.window_sum_stream_job, streams.event_time_timer_stream_job])
+@pytest.mark.parametrize("job", [window_streams.window_sum_stream_job, streams.event_time_timer_stream_job])
 def test_an_ended_job_takes_no_more_input(spark, job):
     paths = split_files("keyed_records", ["ts", "seq"])
     work = fresh()
@@ -161,8 +163,8 @@ def test_an_ended_job_takes_no_more_input(spark, job):
 def test_stream_joins_find_all_pairs_on_time(spark):
     left, right = on_time_files("keyed_records", 2), on_time_files("paired_records", 2)
     for job, batch in (
-        (streams.window_join_stream_job, connected.window_join),
-        (streams.interval_join_stream_job, connected.interval_join),
+        (window_streams.window_join_stream_job, connected.window_join),
+        (window_streams.interval_join_stream_job, connected.interval_join),
     ):
         want = rows_of(batch(spark, data_dir("odd")))
         # Both inputs advance together, so no row is behind by ten seconds.
@@ -170,6 +172,36 @@ def test_stream_joins_find_all_pairs_on_time(spark):
         assert_same(rows_of(job(spark, left, right, fresh())), want)
 
 
+def test_windows_of_two_streams_equal_batch_on_time(spark):
+    base = data_dir("odd")
+    left, right = on_time_files("keyed_records", 2), on_time_files("paired_records", 2)
+    for job, batch in (
+        (window_streams.window_cogroup_stream_job, connected.window_cogroup),
+        (window_streams.window_right_join_stream_job, connected.window_right_join),
+    ):
+        assert_same(rows_of(job(spark, left, right, fresh(), 1, end=True)), rows_of(batch(spark, base)))
+    joined = window_streams.window_join_stream_job(spark, left, right, fresh(), 1, delay="1 millisecond")
+    assert_same(rows_of(joined), rows_of(connected.window_join(spark, base)))
+
+
+def test_late_right_rows_count_wholly_or_not(spark):
+    """However late rows are, no right row comes out both padded and paired,
+    or twice in a pair."""
+    out = window_streams.window_right_join_stream_job(
+        spark, scattered("keyed_records"), scattered("paired_records"), fresh(), 1, end=True
+    )
+    got, want = rows_of(out), rows_of(connected.window_right_join(spark, data_dir("odd")))
+    paired = {r for r in got if r[1] is not None}
+    assert all(got[r] <= want[r] for r in paired)
+    assert not {r[4] for r in paired} & {r[4] for r in got if r[1] is None}
+
+
+def test_window_report_stream_equals_batch_on_time(spark):
+    paths = split_files("keyed_records", ["ts", "seq"])
+    out = two_runs(lambda **kw: window_streams.keyed_window_report_stream_job(spark, **kw), paths, second={"end": True})
+    assert_same(rows_of(out), rows_of(keyed.keyed_window_report(spark, data_dir("odd"))))
+
+
 def test_pair_stream_equals_batch_for_any_files(spark):
     base = data_dir("odd")
     want = rows_of(connected.timeout_pair_join(spark, base))
@@ -215,6 +247,46 @@ def test_log_words_count_no_replay(spark):
     assert_same(rows_of(totals.select("word", "n")), rows_of(topics.log_word_totals(spark, data_dir("odd")).select("word", "n")))
 
 
+def test_log_chain_counts_every_line_once(spark):
+    paths = split_files("text_lines", ["line_id"])
+    out = two_runs(lambda **kw: streams.publish_relay_count_job(spark, **kw), paths)
+    want = Counter()
+    for r in spark.read.parquet(os.path.join(data_dir("odd"), "text_lines.parquet")).collect():
+        body = ("[2026-01-01 00:00:00] " + r.value).strip("".join(map(chr, range(33))))[22:]
+        want.update(re.split("[ \t\n\x0b\f\r]", body) if body else [])
+    assert {r.word: r.n for r in out.collect()} == want
+
+
+def test_tail_leaves_out_the_backlog_by_offset(spark):
+    paths = one_partition_files()
+    rows = {(r.partition, r.offset): r for r in topics.records(spark, data_dir("odd")).where("topic = 'svc_app_log'").collect()}
+    start = sorted(r.timestamp for r in rows.values())[len(rows) // 2]
+    last = {}
+    for (partition, offset), r in rows.items():
+        if r.timestamp < start:
+            last[partition] = max(last.get(partition, -1), offset)
+    want = {k: r.value.decode("utf-8", "replace") for k, r in rows.items() if r.value is not None and k[1] > last.get(k[0], -1)}
+    folder = staged(paths, len(paths))
+    at = start.astimezone(timezone.utc)
+    found = streams.topic_tail_job(spark, folder, fresh(), at=at, max_files_per_trigger=1).collect()
+    assert len(found) == len(want) and {(r.partition, r.offset): r.value for r in found} == want
+    assert streams.topic_tail_job(spark, folder, fresh()).isEmpty()
+    first = {p: o for p, o in rows if (p, o) in want}
+    found = streams.topic_tail_job(spark, folder, fresh(), start=first).collect()
+    assert {(r.partition, r.offset) for r in found} == {k for k, r in rows.items() if r.value is not None and k[1] >= first.get(k[0], 0)}
+
+
+def test_tail_goes_on_from_its_checkpoint(spark):
+    paths = one_partition_files()
+    work = fresh()
+    # Everything there at the first run is backlog; what comes later is not.
+    assert streams.topic_tail_job(spark, staged(paths[:1], 1), work).isEmpty()
+    out = streams.topic_tail_job(spark, staged(paths, len(paths)), work)
+    records = topics.records(spark, data_dir("odd")).where("topic = 'svc_app_log' AND value IS NOT NULL")
+    backlog = spark.read.parquet(paths[0]).select("partition").distinct()
+    assert_same(rows_of(out.select("partition", "offset")), rows_of(records.join(backlog, "partition", "left_anti").select("partition", "offset")))
+
+
 def test_topic_sinks_write_every_message(spark):
     base = data_dir("odd")
     lines = streams.sink_topic(spark, base)
