@@ -31,6 +31,8 @@ BOUNDARY = regex.compile(
 )
 #: Characters that are encoded at once, and the first width of a seam's window.
 LEAF, WINDOW = 8192, 32
+#: Texts whose tokens a worker holds at once.
+ROWS = 256
 
 
 class Codec:
@@ -112,27 +114,31 @@ def _to_arrow(parts: list[np.ndarray], packed: bool) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
 
 
-def encode(docs: DataFrame, ranks, id_col: str = "doc_id", text_col: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks, id_col: str = "doc_id", text_col: str = "text", packed: bool = False, decoded: bool = False
+) -> DataFrame:
     """Encode every text (null: empty) by the broadcast ``ranks``.
 
     Returns the id column, ``n_tokens`` and ``ids``: an array of ints, or with
-    ``packed`` the same ids as little-endian unsigned 32-bit binary.  Texts are
-    read batch by batch and nothing is shuffled.
+    ``packed`` the same ids as little-endian unsigned 32-bit binary.  With
+    ``decoded`` the bytes that the ids stand for follow, decoded by the same
+    Python worker.  Texts are read a few at a time and nothing is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
         for batch in batches:
-            parts = [codec.encode(t or "") for t in batch.column(1).to_pylist()]
-            sizes = pa.array([len(p) for p in parts], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), sizes, _to_arrow(parts, packed)], names=[id_col, "n_tokens", "ids"]
-            )
+            for start in range(0, batch.num_rows, ROWS):
+                ids, texts = batch.slice(start, ROWS).columns
+                parts = [codec.encode(t.as_py() or "") for t in texts]
+                columns = {id_col: ids, "n_tokens": pa.array([len(p) for p in parts], pa.int64()), "ids": _to_arrow(parts, packed)}
+                if decoded:
+                    columns["decoded"] = pa.array([codec.decode(p) for p in parts], pa.binary())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     kind = docs.select(id_col).dtypes[0][1]
-    return docs.select(id_col, text_col).mapInArrow(
-        run, f"`{id_col}` {kind}, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
-    )
+    schema = f"`{id_col}` {kind}, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
+    return docs.select(id_col, text_col).mapInArrow(run, schema + (", decoded binary" if decoded else ""))
 
 
 def decode(ranks, packed_ids: Column) -> Column:

@@ -31,12 +31,12 @@ def bpe_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | None =
     """Encode every document and decode it again: token count, and SHA-256 of
     the ids (little-endian unsigned 32-bit) and of the decoded bytes."""
     ranks = bpe.load_ranks(spark, tokenizer_file(BYTE_BPE, tokenizers))
-    encoded = bpe.encode(read(spark, base_dir, "documents"), ranks, packed=True)
+    encoded = bpe.encode(read(spark, base_dir, "documents"), ranks, packed=True, decoded=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ranks, F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -51,6 +51,9 @@ def test_encoded_documents(spark, odd_docs, no_docs, ranks, library):
     packed = bpe.encode(odd_docs, shared, packed=True)
     back = packed.select("doc_id", "ids", bpe.decode(shared, packed.ids).alias("bytes")).collect()
     assert sorted((r.doc_id or 0, bytes(r.bytes).decode()) for r in back) == texts
+    both = bpe.encode(odd_docs, shared, decoded=True).collect()
+    assert sorted((r.doc_id or 0, bytes(r.decoded).decode()) for r in both) == texts
+    assert sorted(r.ids for r in both) == sorted(ids for _, _, ids in found)
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in back) == sorted(ids for _, _, ids in found)
     assert bpe.encode(no_docs, shared).collect() == []
 
