@@ -1,89 +1,157 @@
-"""Repeated passages, removed line by line.
+"""Repeated passages, cut out wherever they stand.
 
-Three consecutive lines with content form a window.  Windows overlap, so any
-passage of three or more lines is covered by windows.  Of equal windows
-anywhere in the corpus the first one stays; the lines covered by the others
-are removed.
+Lines are broken into pieces of a few words.  Where a piece ends depends only
+on the characters there, so equal passages have equal pieces, whatever stands
+before them and however their lines are broken.  From every piece on, as many
+pieces as make up a passage form a window; three consecutive lines with
+content, however short, form one too.  Of equal windows anywhere in the corpus
+the first one stays; the pieces covered by the others are cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import staged, text_key
 
-WINDOW = 3
+LINES = 3
+#: Characters, spaces around pieces aside, that a window within lines has at
+#: least, and the most pieces it may take to reach them.
+PASSAGE, PIECES = 90, 16
+#: A piece ends behind a sentence, or a word that ends in one of a few letters,
+#: which holds for one word in five or so and needs no punctuation.
+PIECE_END = "(?<=[.!?dgkmpu]\\x20)(?=[^\\x20\\x09-\\x0D])|(?<=[\u3002\uff01\uff1f\uff0c])(?=[^\\x20\\x09-\\x0D])"
+WORDED = "[^\\x20\\x09-\\x0D]"
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Positions of the repeated lines of each document.
-
-    Returns (doc_id, key, positions): ``key`` tells apart rows that share an
-    id, and positions count the text's lines from 0.  Documents without
-    repeated lines have no row.  "First" means the smallest (doc_id, key,
-    position), a null id before all others.  Rows equal in id and text count
-    as one document.
-    """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    worded = F.filter(
-        F.transform(lines, lambda line, i: F.struct(i.alias("i"), F.trim(line).alias("line"))),
-        lambda x: x["line"].rlike("[^\\x20\\x09-\\x0D]"),
+def _pieces(text: Column) -> Column:
+    """All pieces of a text with the numbers of their lines."""
+    return F.flatten(
+        F.transform(
+            F.split(text, "\n"),
+            lambda line, i: F.transform(F.split(line, PIECE_END), lambda piece: F.struct(i.alias("line"), piece.alias("piece"))),
+        )
     )
-    # Two hashes of different kinds name a window: 96 bits.
-    window = F.transform(
-        F.sequence(F.lit(0), F.size("lines") - WINDOW),
-        lambda i: F.struct(
-            F.transform(F.slice("lines", i + 1, WINDOW), lambda x: x["i"]).alias("at"),
-            F.xxhash64(F.slice("lines", i + 1, WINDOW)["line"]).alias("a"),
-            F.hash(F.slice("lines", i + 1, WINDOW)["line"]).alias("b"),
+
+
+def _windows(pieces: Column) -> Column:
+    """Windows over pieces with content: the first piece (``at``), the last
+    one, and two hashes of different kinds, 96 bits, that name the window."""
+
+    def grown(state: Column, x: Column) -> Column:
+        more = F.struct(
+            (state["n"] + 1).alias("n"),
+            (state["chars"] + F.length(x["piece"])).alias("chars"),
+            F.xxhash64(state["a"], x["piece"]).alias("a"),
+            F.hash(state["b"], x["piece"]).alias("b"),
+        )
+        return F.when(state["chars"] >= PASSAGE, state).otherwise(more)
+
+    none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars"), F.lit(0).cast("bigint").alias("a"), F.lit(0).alias("b"))
+    every = F.sequence(F.lit(0), F.size(pieces) - 1)
+    passages = F.transform(
+        every,
+        lambda i: F.aggregate(
+            F.slice(pieces, i + 1, PIECES),
+            none,
+            grown,
+            lambda s: F.struct(i.alias("at"), (i + s["n"] - 1).alias("last"), s["a"].alias("a"), s["b"].alias("b"), (s["chars"] >= PASSAGE).alias("whole")),
         ),
     )
+    starts = F.concat(
+        F.filter(every, lambda i: (i == 0) | (pieces[i]["line"] != pieces[F.greatest(i - 1, F.lit(0))]["line"])), F.array(F.size(pieces))
+    )
+
+    def three(starts: Column) -> Column:
+        def window(i: Column) -> Column:
+            words = F.slice(pieces, starts[i] + 1, starts[i + LINES] - starts[i])["piece"]
+            return F.struct(
+                starts[i].alias("at"), (starts[i + LINES] - 1).alias("last"), F.xxhash64(words).alias("a"), F.hash(words).alias("b"), F.lit(True).alias("whole")
+            )
+
+        # A sequence would count down where there are too few lines.
+        return F.when(F.size(starts) > LINES, F.transform(F.sequence(F.lit(0), F.size(starts) - 1 - LINES), window)).otherwise(F.array())
+
+    lines = F.flatten(F.transform(F.array(starts), three))
+    return F.filter(F.concat(passages, lines), lambda w: w["whole"])
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Places of the repeated passages of each document.
+
+    Returns (doc_id, key, spans): ``key`` tells apart rows that share an id,
+    and spans are the first and last pieces of passages, counting the text's
+    pieces with content from 0.  Documents without repeated passages have no
+    row.  "First" means the smallest (doc_id, key, position), a null id before
+    all others.  Rows equal in id and text count as one document.
+    """
+    worded = F.transform(
+        F.filter(_pieces(F.coalesce(F.col(text_col), F.lit(""))), lambda x: x["piece"].rlike(WORDED)),
+        lambda x: F.struct(x["line"].alias("line"), F.trim(x["piece"]).alias("piece")),
+    )
     windows = staged(
-        docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"), worded.alias("lines"))
-        .filter(F.size("lines") >= WINDOW)
-        .select("doc_id", "key", F.explode(window).alias("w"))
-        .select("doc_id", "key", "w.at", "w.a", "w.b"),
+        docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"), worded.alias("pieces"))
+        .filter(F.size("pieces") > 0)
+        .select("doc_id", "key", F.explode(_windows(F.col("pieces"))).alias("w"))
+        .select("doc_id", "key", "w.at", "w.last", "w.a", "w.b"),
         "line_dedup/windows",
     )
-    place = F.struct("doc_id", "key", F.col("at")[0].alias("i"))
-    repeated = (
-        windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").drop("last")
-    )
+    # Most windows stand once.  Counting one hash sorts them out before whole
+    # rows are compared.
+    frequent = windows.groupBy("a").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("a")
+    shared = staged(windows.join(frequent, "a"), "line_dedup/shared")
+    place = F.struct("doc_id", "key", "at")
     return (
-        windows.join(repeated, ["a", "b"])
+        shared.join(shared.groupBy("a", "b").agg(F.min(place).alias("first")), ["a", "b"])
         .filter(~place.eqNullSafe(F.col("first")))
-        .select("doc_id", "key", F.explode("at").alias("i"))
         .groupBy("doc_id", "key")
-        .agg(F.collect_set("i").alias("positions"))
+        .agg(F.collect_set(F.struct("at", "last")).alias("spans"))
     )
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of their texts, and the number
-    of lines removed as ``n_removed_lines``.
+    of lines that lost all or some of their text as ``n_removed_lines``.
 
-    A text without repeated lines (null, empty and very short ones among them)
-    comes back unchanged.  All rows and columns stay; an input column of the
-    name ``n_removed_lines`` is replaced.
+    A line of which nothing is left goes.  A text without repeated passages
+    (null, empty and very short ones among them) comes back unchanged.  All
+    rows and columns stay; an input column of the name ``n_removed_lines`` is
+    replaced.
     """
-    found = repeated_lines(docs, id_col, text_col).select(
-        F.struct("doc_id", "key").alias("_repeated_in"), F.col("positions").alias("_repeated_at")
+    found = repeated_passages(docs, id_col, text_col).select(
+        F.struct("doc_id", "key").alias("_repeated_in"), F.col("spans").alias("_repeated_at")
     )
     own = F.struct(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"))
     joined = docs.drop("n_removed_lines").join(found, own.eqNullSafe(F.col("_repeated_in")), "left")
-    # The outer lambda binds the split text, so it is split once per document.
-    text = F.transform(
-        F.array(F.split(text_col, "\n")),
-        lambda lines: F.array_join(
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated_at"), lambda i: lines[i]), "\n"
-        ),
-    )[0]
-    return joined.select(
+
+    def cut(pieces: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(pieces) - 1)
+        spans = F.array_distinct(F.flatten(F.transform("_repeated_at", lambda s: F.sequence(s["at"], s["last"]))))
+        gone = F.transform(F.array(F.filter(every, lambda i: pieces[i]["piece"].rlike(WORDED))), lambda own: F.transform(spans, lambda k: own[k]))[0]
+
+        def rest(gone: Column) -> Column:
+            def joined_up(left: Column) -> Column:
+                def piece(i: Column, k: Column) -> Column:
+                    new_line = (k > 0) & (pieces[i]["line"] != pieces[left[F.greatest(k - 1, F.lit(0))]]["line"])
+                    return F.concat(F.when(new_line, "\n").otherwise(""), pieces[i]["piece"])
+
+                return F.array_join(F.transform(left, piece), "")
+
+            return F.struct(
+                F.transform(F.array(F.array_except(every, gone)), joined_up)[0].alias("text"),
+                F.size(F.array_distinct(F.transform(gone, lambda i: pieces[i]["line"]))).alias("lines"),
+            )
+
+        return F.transform(F.array(gone), rest)[0]
+
+    # The outer lambdas bind the pieces, so a text is split once.
+    result = F.when(F.col("_repeated_at").isNotNull(), F.transform(F.array(_pieces(F.col(text_col))), cut)[0])
+    return joined.withColumn("_cut", result).select(
         *[
-            F.when(F.col("_repeated_at").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_col else F.col(c)
+            F.when(F.col("_repeated_at").isNull(), F.col(c)).otherwise(F.col("_cut.text")).alias(c) if c == text_col else F.col(c)
             for c in docs.columns
             if c != "n_removed_lines"
         ],
-        F.coalesce(F.size("_repeated_at"), F.lit(0)).cast("bigint").alias("n_removed_lines"),
+        F.coalesce("_cut.lines", F.lit(0)).cast("bigint").alias("n_removed_lines"),
     )

@@ -87,6 +87,22 @@ def test_repeated_lines(spark):
     assert {r.doc_id: (r.text, r.n_removed_lines) for r in found} == without_repeats(rows)
 
 
+def test_repeated_passages_inside_lines(spark):
+    # Made-up documents of one or two lines around a passage of 60 words.
+    passage = prose(50, 60, per_line=60)
+    own = [prose(60 + i, 40, per_line=40) for i in range(8)]
+    rows = [(i, f"{own[2 * i]} {passage} {own[2 * i + 1]}") for i in range(3)]
+    rows.append((3, f"{own[6]}\n{passage} {own[7]}"))
+    found = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[0].text, found[0].n_removed_lines) == (rows[0][1], 0)
+    for i in range(1, 4):
+        left = found[i].text.split()
+        assert found[i].n_removed_lines >= 1
+        # All of the document's own words stay, and at most the ends of the passage.
+        assert left[:40] == own[2 * i].split() and left[-40:] == own[2 * i + 1].split()
+        assert len(left) <= 80 + 30
+
+
 def test_repeated_lines_of_odd_documents(odd_docs, no_docs):
     found = dedup_lines(odd_docs)
     assert found.columns == [*odd_docs.columns, "n_removed_lines"]
