@@ -40,6 +40,16 @@ def test_copies_share_even_shards(spark):
     assert sum(n for _, n in where["hot"].most_common(5)) >= 0.9 * 600
 
 
+def test_pairs_stay_together_in_full_shards(spark):
+    rows = [(i, f"text {i % 1200}") for i in range(2400)]
+    found = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    check_shards(found, 8)
+    where = defaultdict(set)
+    for r in found:
+        where[r.doc_id % 1200].add(r.shard)
+    assert {len(x) for x in where.values()} == {1}
+
+
 def test_shards_of_odd_documents(odd_docs, no_docs):
     found = balanced_shards(odd_docs, 5).collect()
     assert len(found) == len(odd_rows())
