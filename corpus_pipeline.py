@@ -32,8 +32,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_text.drop_near_duplicates(docs)
+    """Keep one document of each group whose texts overlap by 80 % or more."""
+    return near_text.drop_near_duplicates(docs, percent=80)
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

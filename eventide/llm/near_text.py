@@ -28,8 +28,9 @@ SHINGLE = 5
 #: Signature components, one byte each, and orders of the forest.
 SIGNATURE, TREES = 64, 12
 #: Signatures agree in about the similarity of their texts, with a deviation
-#: of 0.045 near 0.85; neighbours below this share are not followed.
-AGREEMENT = 0.65
+#: of 0.045 to 0.05 near 0.8; neighbours whose signatures agree in less than the
+#: wanted overlap minus this margin are not followed.
+MARGIN = 0.2
 #: Distinct texts of a neighbourhood that are compared with each other at once.
 BLOCK = 256
 
@@ -79,21 +80,24 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of adjacent rows of one order whose signatures agree."""
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        tree = batch.column("tree").to_numpy()
-        node = batch.column("node").to_numpy()
-        signature = np.frombuffer(b"".join(batch.column("path").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-        if last:
-            tree, node, signature = (np.concatenate(x) for x in zip(last, (tree, node, signature), strict=True))
-        near = (signature[1:] == signature[:-1]).mean(axis=1) >= AGREEMENT
-        near &= tree[1:] == tree[:-1]
-        yield pa.RecordBatch.from_arrays([pa.array(node[1:][near]), pa.array(node[:-1][near])], names=["a", "b"])
-        last = (tree[-1:], node[-1:], signature[-1:])
+def _neighbours(percent: int):
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of adjacent rows of one order whose signatures agree."""
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tree = batch.column("tree").to_numpy()
+            node = batch.column("node").to_numpy()
+            signature = np.frombuffer(b"".join(batch.column("path").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+            if last:
+                tree, node, signature = (np.concatenate(x) for x in zip(last, (tree, node, signature), strict=True))
+            near = (signature[1:] == signature[:-1]).mean(axis=1) >= percent / 100 - MARGIN
+            near &= tree[1:] == tree[:-1]
+            yield pa.RecordBatch.from_arrays([pa.array(node[1:][near]), pa.array(node[:-1][near])], names=["a", "b"])
+            last = (tree[-1:], node[-1:], signature[-1:])
+
+    return neighbours
 
 
 def set_links(values: np.ndarray, owner: np.ndarray, n: int, percent: int) -> np.ndarray:
@@ -180,7 +184,7 @@ def near_duplicates(
     candidates = (
         orders.repartitionByRange("tree", "path", "node")
         .sortWithinPartitions("tree", "path", "node")
-        .mapInArrow(_neighbours, "a long, b long")
+        .mapInArrow(_neighbours(percent), "a long, b long")
     )
     near = components(candidates, "near_text/candidates")
     members = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct())

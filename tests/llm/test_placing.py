@@ -125,6 +125,14 @@ def test_conversation_rows(spark):
     assert chat.conversation_digest(table.limit(0)).collect() == []
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    words = prose(7, 55).split()
+    # One other word leaves 46 of 56 shingles in common: 82 %.
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:27], "changedword", *words[28:]])), (3, prose(8, 55))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_pipeline_stages(spark, odd_docs, tmp_path):
     extra = [(100 + i, prose(i % 40, 150), "en", "src1", 0, 0, "") for i in range(80)]
     odd_docs.unionByName(spark.createDataFrame(extra, DOCS)).write.parquet(f"{tmp_path}/documents.parquet")
