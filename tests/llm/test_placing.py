@@ -50,6 +50,16 @@ def test_pairs_stay_together_in_full_shards(spark):
     assert {len(x) for x in where.values()} == {1}
 
 
+def test_groups_of_up_to_a_shard_stay_whole(spark):
+    # Shards of 100 rows, and groups of 100, 80, 70 and 60 copies.
+    sizes = {"a": 100, "b": 80, "c": 70, "d": 60}
+    texts = [t for t, n in sizes.items() for _ in range(n)]
+    texts += [f"own {i}" for i in range(800 - len(texts))]
+    found = balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    check_shards(found, 8)
+    assert {t: len({r.shard for r in found if texts[r.doc_id] == t}) for t in sizes} == dict.fromkeys(sizes, 1)
+
+
 def test_shards_of_odd_documents(odd_docs, no_docs):
     found = balanced_shards(odd_docs, 5).collect()
     assert len(found) == len(odd_rows())
