@@ -29,7 +29,7 @@ STRONG = {
 #: digits as secrets have, and a service address.
 WEAK = {
     "identifier": "(?i:\\b(?:user(?:name)?|login|account|client_?id|access_?key_?id))[\"']?\\x20*[:=]\\x20*[\"']?[A-Za-z0-9@._-]{3,}",
-    "candidate": "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])(?=[a-z0-9+/_-]{0,99}[A-Z])(?=[A-Z0-9+/_-]{0,99}[a-z])[A-Za-z0-9+/_-]{20,100}(?![A-Za-z0-9+/_-])",
+    "candidate": "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+",
     "endpoint": "\\b[a-z][a-z0-9+.-]{1,9}://[A-Za-z0-9._~:@/-]{4,}",
 }
 KINDS = [*STRONG, *WEAK]

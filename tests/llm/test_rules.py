@@ -144,9 +144,10 @@ def test_weak_parts_need_each_other(spark, odd_docs, no_docs):
         (3, "user=bobby alone, see https://db.example/x"),
         (4, f"user=bobby {'far ' * 80}{key}"),
         (5, f"https://db.example/x {key}"),
+        (6, f"user=bobby {key * 300}"),
     ]
     found = {r.doc_id: r.spans for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: "identifier:0:10,candidate:11:38", 2: "", 3: "", 4: "", 5: "endpoint:0:20,candidate:21:48"}
+    assert found == {1: "identifier:0:10,candidate:11:38", 2: "", 3: "", 4: "", 5: "endpoint:0:20,candidate:21:48", 6: "identifier:0:10,candidate:11:8111"}
     assert {r.spans for r in find_secrets(odd_docs).collect()} == {""}
     assert find_secrets(odd_docs).count() == len(odd_rows())
     assert find_secrets(no_docs).collect() == []
