@@ -35,9 +35,9 @@ WEAK = {
 KINDS = [*STRONG, *WEAK]
 #: Kinds that may confirm a weak one.
 COMPLEMENTS = {
-    "identifier": ("candidate",),
+    "identifier": ("candidate", "assign", "hex"),
     "candidate": ("identifier", "endpoint", "access"),
-    "endpoint": ("candidate",),
+    "endpoint": ("candidate", "assign", "hex"),
 }
 #: Characters that may lie between complementary parts.
 SCOPE = 200

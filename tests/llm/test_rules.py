@@ -135,6 +135,13 @@ def test_strong_secrets(spark):
         assert set(listed) <= set(r.spans.split(","))
 
 
+def test_strong_secrets_confirm_names_and_endpoints(spark):
+    # Made-up credentials.
+    rows = [(1, "user=alice password=hunter22x"), (2, f"login: carol {'0a1b2c3d' * 5}"), (3, "https://db.example/x token=abcdefgh1")]
+    found = {r.doc_id: r.spans for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "identifier:0:10,assign:11:29", 2: "identifier:0:12,hex:13:53", 3: "endpoint:0:20,assign:21:36"}
+
+
 def test_weak_parts_need_each_other(spark, odd_docs, no_docs):
     # Made-up credentials.
     key = "aB3dE5fG7hJ9kL1mN3pQ5rS7tU9"
