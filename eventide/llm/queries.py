@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, line_dedup, mixture, near_text, near_vectors, quality, secrets, shards, token_counts
+from eventide.llm import bpe, line_dedup, mixture, near_text, near_vectors, quality, secrets, shards, token_counts, top_scores
 from eventide.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
@@ -82,3 +82,8 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings, and the one of each to keep."""
     return near_vectors.near_duplicate_vectors(read(spark, base_dir, "embeddings"))
+
+
+def highest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding."""
+    return top_scores.top_scores(read(spark, base_dir, "embeddings"), "vec_id % 100 = 0")
