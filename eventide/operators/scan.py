@@ -107,6 +107,18 @@ def running_sum(
     return running_agg(df, keys, order, bucket, value, out, "sum")
 
 
+def reset_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column, clears: Column, out: str) -> DataFrame:
+    """Add ``out``: how many rows before this one in ``order`` cleared the
+    key's state, that is, fulfil ``clears``.
+
+    The clearing row still sees the state it clears.  With ``out`` among the
+    keys, any aggregate or scan of this module gives state that starts anew after
+    each clearing, and a hot key stays split."""
+    marked = df.withColumn("_clears", F.coalesce(clears.cast("bigint"), F.lit(0).cast("bigint")))
+    counted = running_sum(marked, keys, order, bucket, F.col("_clears"), out)
+    return counted.withColumn(out, F.col(out) - F.col("_clears")).drop("_clears")
+
+
 def running_fold(
     df: DataFrame, key: str, order: Sequence[str], value: str, reducer: Callable[[int, int], int], out: str
 ) -> DataFrame:

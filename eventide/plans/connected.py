@@ -17,13 +17,17 @@ from eventide.operators.joins import (
     window_join as keyed_window_join,
     window_outer_join,
 )
+from eventide.operators.scan import reset_count, time_bucket
 from eventide.operators.transforms import code_points, union_all as union_frames
+from eventide.session import run_dir
 from eventide.sources.tables import read_table
 
 JOIN_WINDOW = "5 milliseconds"
 INTERVAL_LOWER_MS = -1
 INTERVAL_UPPER_MS = 2
 PAIR_TIMEOUT_SECONDS = 10.0
+# Span of event time that one task numbers of a key's records.
+ACCOUNT_BUCKET_SECONDS = 10
 
 
 def _sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -254,18 +258,29 @@ def timeout_pair_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeout_pairs(_keyed_timed(left), _keyed_timed(right), PAIR_TIMEOUT_SECONDS)
 
 
+def _outer_pairs(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
+    """One side of the pairing, and a side output ``expired`` with the keys of
+    its records that timed out.  The pairing is computed once and written by
+    status, so the side output reads only its own part."""
+    left, right = _sides(spark, base_dir)
+    out = run_dir(spark, f"timeout_{how}_join")
+    found = timeout_pairs(_keyed_timed(left), _keyed_timed(right), PAIR_TIMEOUT_SECONDS, how=how)
+    found.write.partitionBy("status").parquet(f"{out}/pairs")
+    pairs = spark.read.schema(found.schema).parquet(f"{out}/pairs").select(found.columns)
+    pairs.where("status = 'expired'").select("k").write.parquet(f"{out}/expired")
+    return pairs
+
+
 def timeout_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every left record of the pairing, with its partner if one came within
     10 s."""
-    left, right = _sides(spark, base_dir)
-    return timeout_pairs(_keyed_timed(left), _keyed_timed(right), PAIR_TIMEOUT_SECONDS, how="left")
+    return _outer_pairs(spark, base_dir, "left")
 
 
 def timeout_right_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every right record of the pairing, with its partner if one came within
     10 s."""
-    left, right = _sides(spark, base_dir)
-    return timeout_pairs(_keyed_timed(left), _keyed_timed(right), PAIR_TIMEOUT_SECONDS, how="right")
+    return _outer_pairs(spark, base_dir, "right")
 
 
 def timeout_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,6 +294,37 @@ def timeout_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def account_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed state that is cleared: left records add to their key's account, and
+    each right record settles and empties it.
+
+    One row per right record with the account it settled, and one per key whose
+    account is still open at the end."""
+    left, right = (_keyed_timed(side).select("k", "ts", "seq", "v") for side in _sides(spark, base_dir))
+    rows = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
+    settles = F.col("side") == 1
+    bucket = time_bucket("ts", ACCOUNT_BUCKET_SECONDS)
+    numbered = reset_count(rows, ["k"], ["ts", "side", "seq"], bucket, settles, "account")
+    accounts = numbered.groupBy("k", "account").agg(
+        F.max(F.when(settles, F.col("seq"))).alias("right_seq"),
+        F.max(F.when(settles, F.col("v"))).alias("right_v"),
+        F.count_if(~settles).alias("n"),
+        F.coalesce(F.sum(F.when(~settles, F.col("v").cast("bigint"))), F.lit(0)).alias("v_sum"),
+        F.min(F.when(~settles, F.col("ts"))).alias("opened_ts"),
+    )
+    return accounts.drop("account")
+
+
+ACCOUNT_SETTLEMENT_SQL = """
+WITH u AS (SELECT k, ts, 0 AS side, seq, v FROM keyed_records UNION ALL SELECT k, ts, 1, seq, v FROM paired_records),
+a AS (SELECT *, coalesce(sum(side) OVER (PARTITION BY k ORDER BY ts, side, seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS account
+      FROM u WHERE k IS NOT NULL AND ts IS NOT NULL)
+SELECT k, max(seq) FILTER (side = 1) AS right_seq, max(v) FILTER (side = 1) AS right_v, count(*) FILTER (side = 0) AS n,
+       coalesce(sum(v) FILTER (side = 0), 0)::BIGINT AS v_sum, min(ts) FILTER (side = 0) AS opened_ts
+FROM a GROUP BY k, account
+"""
+
 # DuckDB: the pairing walk written with window functions over whole keys.
 _PAIRS_SQL = """
 WITH u AS (
@@ -289,7 +335,7 @@ o AS (SELECT *, row_number() OVER w AS rn, lag(side) OVER w AS p_side, lag(t) OV
              lead(side) OVER w AS n_side, lead(t) OVER w AS n_t, lead(seq) OVER w AS n_seq, lead(v) OVER w AS n_v
       FROM u WINDOW w AS (PARTITION BY k ORDER BY t, side, seq)),
 b AS (SELECT *, CASE WHEN p_side IS NOT NULL AND p_side <> side AND t - p_t <= 10000000 THEN NULL ELSE rn END AS brk FROM o),
-c AS (SELECT *, max(brk) OVER (PARTITION BY k ORDER BY t, side, seq
+c AS (SELECT *, max(brk) OVER (PARTITION BY k ORDER BY rn
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS start FROM b),
 d AS (SELECT *, (rn - start) % 2 AS odd,
              coalesce(n_side <> side AND n_t - t <= 10000000, false) AS m,

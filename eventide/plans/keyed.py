@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import epoch_ms, iso_local_time, plain_time
+from eventide.operators.accumulate import Accumulator, window_accumulate
+from eventide.operators.scan import time_bucket
 from eventide.operators.transforms import most_frequent, print_line, with_route, write_routes
 from eventide.operators.windows import (
     bounds_label,
@@ -27,9 +29,11 @@ from eventide.operators.windows import (
     window_agg,
 )
 from eventide.session import run_dir
-from eventide.sources.tables import read_table
+from eventide.sources.tables import ARRIVAL, read_table
 
 MINUTE = "1 minute"
+# Span of arrival time that one task folds of a key's window.
+STRETCH_SECONDS = 600
 
 # DuckDB expression of the epoch-aligned one-minute window start of ts.
 MINUTE_START_SQL = (
@@ -260,6 +264,39 @@ GROUP BY ALL
 """
 
 
+def _next_value(state: tuple, v: int) -> tuple:
+    n, highest, lowest, fall = state
+    return (n + 1, max(highest, v), min(lowest, v), max(fall, highest - v)) if n else (1, v, v, 0)
+
+
+def _both_stretches(earlier: tuple, later: tuple) -> tuple:
+    fall = max(earlier[3], later[3], earlier[1] - later[2])
+    return earlier[0] + later[0], max(earlier[1], later[1]), min(earlier[2], later[2]), fall
+
+
+#: Largest fall from a value to a later one: count, highest, lowest, fall.
+LARGEST_FALL = Accumulator(lambda: (0, 0, 0, 0), _next_value, _both_stretches, lambda state: (state[0], state[3]))
+
+
+def window_largest_fall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record count and largest fall of the value, in arrival order, per key
+    and day."""
+    rows = _clean(keyed(spark, base_dir), "k", "v", "ts")
+    bucket = time_bucket("arrival_ts", STRETCH_SECONDS)
+    return window_accumulate(rows, "1 day", ["k"], ARRIVAL, bucket, ["v"], LARGEST_FALL, "n bigint, largest_fall bigint")
+
+
+WINDOW_LARGEST_FALL_SQL = """
+WITH t AS (SELECT k, v::BIGINT AS v, epoch_us(ts) // 86400000000 AS day, arrival_ts, seq FROM keyed_records
+           WHERE k IS NOT NULL AND v IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT day, k, max(v) OVER (PARTITION BY day, k ORDER BY arrival_ts, seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - v AS fall FROM t)
+SELECT TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(day * 86400000000) AS window_start, k,
+       count(*) AS n, max(fall) AS largest_fall
+FROM f GROUP BY day, k
+"""
+
+
 # ---------------------------------------------------------- all-key windows
 
 

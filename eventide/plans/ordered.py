@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import epoch_ms
+from eventide.operators.accumulate import Accumulator, running_accumulate
 from eventide.operators.scan import (
     number_bucket,
     previous_value,
     prior_max,
     running_distinct_count,
-    running_fold,
     running_sum as keyed_running_sum,
     time_bucket,
 )
@@ -34,6 +34,8 @@ from eventide.sources.tables import ARRIVAL
 # second of a week of 100 TB is about 165 MB.
 KEYED_BUCKET_SECONDS = 10
 ALL_KEYS_BUCKET_SECONDS = 1
+# A stretch that Python folds is streamed, not held, so it may be longer.
+BALANCE_BUCKET_SECONDS = 3600
 TIMER_BUCKET_MS = 60_000
 TIMER_DELAY_MS = 10
 
@@ -75,12 +77,28 @@ FROM keyed_records WHERE k IS NOT NULL AND v IS NOT NULL
 """
 
 
+def _balance_after(state: tuple, v: int) -> tuple:
+    own, shift, floor = state
+    return v if own is None else max(own + v, 0), shift + v, max(floor + v, 0)
+
+
+def _balance_of_both(earlier: tuple, later: tuple) -> tuple:
+    (own, shift, floor), (_, more, least) = earlier, later
+    return max(own + more, least), shift + more, max(floor + more, least)
+
+
+#: A balance that never falls below zero after its first record.  The state of a
+#: stretch is the balance if the stretch comes first, and what it makes of a
+#: balance x before it: max(x + shift, floor).
+BALANCE = Accumulator(lambda: (None, 0, -(1 << 63)), _balance_after, _balance_of_both, lambda state: (state[0],))
+
+
 def running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """A balance per key that never falls below zero after its first record:
     a running fold with a reducer of its own."""
     df = keyed(spark, base_dir).where(F.col("k").isNotNull() & F.col("v").isNotNull())
-    folded = running_fold(df, "k", ARRIVAL, "v", lambda balance, v: max(balance + v, 0), "balance")
-    return folded.select("seq", "k", "v", "balance")
+    bucket = time_bucket("arrival_ts", BALANCE_BUCKET_SECONDS)
+    return running_accumulate(df, ["k"], ARRIVAL, bucket, ["v"], BALANCE, "balance bigint").select("seq", "k", "v", "balance")
 
 
 # The balance is the running sum less its lowest negative value from the

@@ -7,13 +7,13 @@ their file, a line id that rises in reading order, and the write time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import space_tokens, strip_cr, utf8_encode
 from eventide.functions.timefmt import plain_time
 from eventide.operators.scan import number_bucket
-from eventide.operators.windows import tumble
+from eventide.operators.windows import tumble, window_end
 from eventide.operators.words import running_word_count, tokenize, word_totals as count_words
 from eventide.session import run_dir
 from eventide.sources.tables import read_table
@@ -118,6 +118,29 @@ FROM tokens GROUP BY 1, 2
 """
 
 
+def trending_words(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` words of each hour whose use rose most against the hour
+    before; equal rises in code-point order."""
+    rows = tumble(lines(spark, base_dir), "1 hour", "ts")
+    counts = tokenize(rows, "value", ["window_start"]).where("word != ''").groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
+    # Each count also stands as the next hour's earlier one.
+    now = counts.select("window_start", "word", "n", F.lit(0).cast("bigint").alias("prev_n"))
+    after = counts.select(window_end("window_start", "1 hour").alias("window_start"), "word", F.lit(0).cast("bigint").alias("n"), F.col("n").alias("prev_n"))
+    both = now.unionByName(after).groupBy("window_start", "word").agg(F.sum("n").alias("n"), F.sum("prev_n").alias("prev_n"))
+    place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc(F.col("n") - F.col("prev_n")), "word"))
+    ranked = both.where("n > prev_n").withColumn("place", place).where(F.col("place") <= top)
+    return ranked.select(F.col("window_start").alias("hour_start"), "place", "word", "n", "prev_n")
+
+
+TRENDING_WORDS_SQL = TOKENS_SQL + """
+, c AS (SELECT epoch_us(ts) // 3600000000 AS h, word, count(*) AS n FROM tokens WHERE word <> '' GROUP BY 1, 2),
+r AS (SELECT c.h, c.word, c.n, coalesce(p.n, 0) AS prev_n FROM c LEFT JOIN c p ON p.h = c.h - 1 AND p.word = c.word)
+SELECT TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(h * 3600000000) AS hour_start,
+       row_number() OVER (PARTITION BY h ORDER BY n - prev_n DESC, word)::INTEGER AS place, word, n, prev_n
+FROM r WHERE n > prev_n QUALIFY place <= 10
+"""
+
+
 def utf8_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each line encoded as a UTF-8 message payload, with its length."""
     df = lines(spark, base_dir).select("line_id", utf8_encode("value").alias("payload"))

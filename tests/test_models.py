@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, norm
+from conftest import data_dir, norm, rows_of
+from eventide.operators.accumulate import Accumulator, accumulate, running_accumulate
 from eventide.operators.joins import timeout_pairs
-from eventide.operators.scan import previous_value, prior_max, running_sum, time_bucket
+from eventide.operators.scan import number_bucket, previous_value, prior_max, reset_count, running_agg, running_sum, time_bucket
 from eventide.plans.topics import log_word_count_batch, log_word_totals, source_topic_values, text_strip_prefix
 from eventide.sources.tables import read_table
 
@@ -200,3 +201,41 @@ def test_topic_ingest_resumes_after_committed_offsets(spark, tmp_path):
     first.limit(5).write.mode("overwrite").parquet(f"{out}/records/run=999999999-crashed")
     later = ingest_topic_records(spark, source, out)
     assert Counter(tuple(r) for r in later.select("topic", "partition", "offset").collect()) == expected
+
+
+#: Joins texts in order, which no built-in partial aggregate can do.
+TEXTS = Accumulator(list, lambda held, t, n: [*held, f"{t}{n}"], lambda a, b: a + b, lambda held: ("-".join(held), len(held)))
+
+
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_accumulators_merge_in_order(spark, width):
+    """Wherever a key's records are cut into stretches, an accumulator whose
+    merging isn't commutative gives the same results."""
+    rows = [(k, i, None if i % 9 == 0 else chr(97 + i % 26), i % 5) for k, size in (("hot", 300), ("b", 9), ("", 1)) for i in range(size)]
+    table = spark.createDataFrame(rows, "k string, i long, t string, n int").repartition(5)
+    walked = defaultdict(list)
+    running = Counter()
+    for k, i, t, n in rows:
+        walked[k].append(f"{t}{n}")
+        running[(k, i, t, n, "-".join(walked[k]), len(walked[k]))] += 1
+    args = (["k"], ["i"], number_bucket("i", width), ["t", "n"], TEXTS, "texts string, held int")
+    assert rows_of(accumulate(table, *args)) == Counter((k, "-".join(v), len(v)) for k, v in walked.items())
+    assert rows_of(running_accumulate(table, *args)) == running
+    assert accumulate(table.limit(0), *args).isEmpty() and running_accumulate(table.limit(0), *args).isEmpty()
+
+
+@pytest.mark.parametrize("width", [3, 1000])
+def test_cleared_state_starts_anew(spark, width):
+    """A total per key that some records clear, against a walk."""
+    rows = [(k, i, (i * 7) % 11 - 4, i % 6 == 5 and None or i % 13 == 0) for k in ("a", "b") for i in range(120)]
+    table = spark.createDataFrame(rows, "k string, i long, v int, clears boolean").repartition(4)
+    bucket = number_bucket("i", width)
+    parts = reset_count(table, ["k"], ["i"], bucket, F.col("clears"), "part")
+    found = running_agg(parts, ["k", "part"], ["i"], bucket, F.col("v").cast("bigint"), "total").select("k", "i", "total")
+    want, total = Counter(), {}
+    for k, i, v, clears in rows:
+        total[k] = total.get(k, 0) + v
+        want[(k, i, total[k])] += 1
+        if clears:
+            total[k] = 0
+    assert rows_of(found) == want

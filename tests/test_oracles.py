@@ -22,6 +22,7 @@ CASES = {
     "window_max_by": (keyed.window_max_by, keyed.WINDOW_MAX_BY_SQL),
     "window_min": (keyed.window_min, keyed.WINDOW_MIN_SQL),
     "window_min_by": (keyed.window_min_by, keyed.WINDOW_MIN_BY_SQL),
+    "window_largest_fall": (keyed.window_largest_fall, keyed.WINDOW_LARGEST_FALL_SQL),
     "window_apply": (keyed.window_apply, keyed.WINDOW_APPLY_SQL),
     "keyed_window_report": (keyed.keyed_window_report, keyed.KEYED_WINDOW_REPORT_SQL),
     "all_window_reduce": (keyed.all_window_reduce, keyed.ALL_WINDOW_REDUCE_SQL),
@@ -62,11 +63,13 @@ CASES = {
     "timeout_left_join": (connected.timeout_left_join, connected.TIMEOUT_LEFT_JOIN_SQL),
     "timeout_right_join": (connected.timeout_right_join, connected.TIMEOUT_RIGHT_JOIN_SQL),
     "timeout_unmatched": (connected.timeout_unmatched, connected.TIMEOUT_UNMATCHED_SQL),
+    "account_settlement": (connected.account_settlement, connected.ACCOUNT_SETTLEMENT_SQL),
     "source_text_file": (text.source_text_file, text.SOURCE_TEXT_FILE_SQL),
     "flat_map_tokens": (text.flat_map_tokens, text.FLAT_MAP_TOKENS_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "word_totals": (text.word_totals, text.WORD_TOTALS_SQL),
     "word_count_by_window": (text.word_count_by_window, text.WORD_COUNT_BY_WINDOW_SQL),
+    "trending_words": (text.trending_words, text.TRENDING_WORDS_SQL),
     "utf8_payload": (text.utf8_payload, text.UTF8_PAYLOAD_SQL),
     "log_publish": (text.log_publish, text.LOG_PUBLISH_SQL),
     "topic_offset_audit": (topics.topic_offset_audit, topics.TOPIC_OFFSET_AUDIT_SQL),
