@@ -21,13 +21,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import strip_cr, utf8_decode, utf8_encode
 from eventide.functions.timefmt import epoch_ms
+from eventide.operators.alarms import silence_alarms
 from eventide.operators.joins import timeout_pairs
 from eventide.operators.scan import number_bucket, running_distinct_count, time_bucket
 from eventide.operators.transforms import print_line
@@ -36,13 +37,16 @@ from eventide.plans.ordered import KEYED_BUCKET_SECONDS, TIMER_BUCKET_MS
 from eventide.plans.text import LINE_BUCKET, LOG_TOPIC, RELAY_TOPIC, log_messages
 from eventide.plans.topics import APP_LOG_TOPIC, KEYED_OUT_TOPIC, LOG_BUCKET_SECONDS, keyed_messages, log_tokens
 from eventide.session import make_dirs, path_exists, run_dir
-from eventide.sources.tables import KEYED_SCHEMA, LINE_SCHEMA, read_stream, stream_path
+from eventide.sources.tables import KEYED_SCHEMA, LINE_SCHEMA, TOPIC_SCHEMA, read_stream, stream_path
 from eventide.sources.topic import RECORD_ID, read_topic_records, stream_topic_records, write_topic
 from eventide.streaming.batches import (
+    commit_batch,
+    committed,
     new_records,
     next_batch,
     read_batches,
     read_keyed_table,
+    read_last,
     running_totals,
     upsert_by_key,
     write_batch,
@@ -51,6 +55,8 @@ from eventide.streaming.runner import each_batch, file_sink, run_available
 
 PAIR_TIMEOUT_MS = 10_000
 PAIR_DELAY_MS = 10_000
+#: How long a key may be silent.
+QUIET = dt.timedelta(minutes=10)
 RELAY_TARGET = "svc_app_log_relay"
 #: When the registered tail of the application log starts to follow it.
 TAIL_START = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
@@ -170,13 +176,15 @@ def event_time_timer_stream_job(
 
     def fire(timers: DataFrame, batch_id: int, watermark: int | None) -> None:
         """Fire timers up to the watermark (all without one)."""
-        old = read_batches(spark, f"{work}/pending", f"{TIMERS}, batch int", batch_id)
-        waiting = old.where(F.col("batch") == batch_id - 1).select("k", "fire_ms")
-        fired = read_batches(spark, f"{work}/out", f"{TIMERS}, count long", batch_id)
+        waiting = read_last(spark, f"{work}/pending", TIMERS, batch_id)
         # Only timers behind the last watermark can have fired before.
-        last = read_batches(spark, f"{work}/watermark", "ms long", batch_id).agg(F.max("ms")).first()[0]
-        late = F.col("fire_ms") <= F.lit(last) if last is not None else F.lit(False)
-        again = timers.where(late).join(fired.where(late), ["k", "fire_ms"], "left_anti")
+        last = read_last(spark, f"{work}/watermark", "ms long", batch_id).first()
+        late = F.col("fire_ms") <= F.lit(last.ms) if last is not None else F.lit(False)
+        again = timers.where(late)
+        oldest = again.agg(F.min("fire_ms")).first()[0]
+        if oldest is not None:
+            fired = read_batches(spark, f"{work}/out", f"{TIMERS}, count long", batch_id).where(late & (F.col("fire_ms") >= oldest))
+            again = again.join(fired, ["k", "fire_ms"], "left_anti")
         timers = timers.where(~late).unionByName(again).unionByName(waiting).distinct()
         due = timers.where(F.col("fire_ms") <= watermark) if watermark is not None else timers
         counted = running_distinct_count(due, ["k"], "fire_ms", number_bucket("fire_ms", TIMER_BUCKET_MS), "count")
@@ -184,7 +192,7 @@ def event_time_timer_stream_job(
         if before is not None:
             counted = counted.join(before, "k", "left").withColumn("count", F.col("count") + F.coalesce("_fired", F.lit(0)))
         write_batch(counted.select("k", "fire_ms", "count"), f"{work}/out", batch_id)
-        own = read_batches(spark, f"{work}/out", f"{TIMERS}, count long, batch int").where(F.col("batch") == batch_id)
+        own = read_last(spark, f"{work}/out", f"{TIMERS}, count long", batch_id + 1)
         upsert_by_key(spark, own.groupBy("k").agg(F.max("count").alias("_fired")), f"{work}/counts", "k", batch_id)
         if watermark is not None:
             write_batch(timers.where(F.col("fire_ms") > watermark), f"{work}/pending", batch_id)
@@ -192,8 +200,8 @@ def event_time_timer_stream_job(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         seen = batch.agg(F.max("ts_ms")).first()[0]
-        last = read_batches(spark, f"{work}/watermark", "ms long", batch_id).agg(F.max("ms")).first()[0]
-        reached = max([t for t in (None if seen is None else seen - 1, last) if t is not None], default=0)
+        last = read_last(spark, f"{work}/watermark", "ms long", batch_id).first()
+        reached = max([t for t in (None if seen is None else seen - 1, last and last.ms) if t is not None], default=0)
         fire(batch.select("k", (F.col("ts_ms") + 10).alias("fire_ms")), batch_id, reached)
 
     each_batch(rows, step, work)
@@ -210,10 +218,66 @@ def event_time_timer_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+ALARMS = "k string, last_ts timestamp, last_seq long"
+
+
+def silence_alarm_job(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    end: bool = False,
+    quiet: dt.timedelta = QUIET,
+) -> DataFrame:
+    """Report each key that brings no newer record for ``quiet`` of event time.
+
+    Kept between batches are the clock and the last record of each key.  A batch
+    sets off the alarms of silent keys too.  With ``end`` all waiting alarms go off
+    when the input ends, and the job cannot go on from ``work``.
+    """
+    if path_exists(spark, f"{work}/ended"):
+        raise RuntimeError(f"the alarms in {work} have gone off for the end of input; start from a new work folder")
+    rows = read_stream(spark, source, KEYED_SCHEMA, max_files_per_trigger)
+    rows = rows.where(F.col("k").isNotNull() & F.col("ts").isNotNull()).select("k", "ts", "seq", "arrival_ts")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        last = read_last(spark, f"{work}/clock", "us long", batch_id).first()
+        before = read_keyed_table(spark, f"{work}/latest", below=batch_id)
+        seen = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        us = max((t for t in (last and last.us, seen) if t is not None), default=0)
+        write_batch(spark.createDataFrame([(us,)], "us long"), f"{work}/clock", batch_id)
+        clock, now = F.timestamp_micros(F.lit(last.us if last else 0)), F.timestamp_micros(F.lit(us))
+        found, latest, past = silence_alarms(batch, quiet, before, clock)
+        upsert_by_key(spark, latest, f"{work}/latest", "k", batch_id)
+        due = latest = spark.read.schema(ALARMS).parquet(f"{work}/latest/v={batch_id}")
+        if before is not None:
+            # Keys without a newer record whose alarm was still waiting.
+            others = before.join(latest, "k", "left_anti").withColumn("now", clock).where(~past)
+            due = due.unionByName(others.drop("now"))
+        due = due.withColumn("now", now).where(past).drop("now")
+        write_batch(found.unionByName(due), f"{work}/out", batch_id)
+
+    each_batch(rows, step, work)
+    if end:
+        last_id = next_batch(spark, f"{work}/clock")
+        latest = read_keyed_table(spark, f"{work}/latest")
+        if latest is not None:
+            now = F.timestamp_micros(F.lit(read_last(spark, f"{work}/clock", "us long", last_id).first().us))
+            write_batch(latest.where(F.col("last_ts") + F.lit(quiet) >= now), f"{work}/out", last_id)
+        make_dirs(spark, f"{work}/ended")
+    return read_batches(spark, f"{work}/out", ALARMS)
+
+
+def silence_alarm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys of the keyed stream that fall silent for ten minutes."""
+    return silence_alarm_job(spark, stream_path(base_dir, "keyed_records"), run_dir(spark, "silence_alarm"), end=True)
+
+
 # ------------------------------------------------------------------- joins
 
 
 PAIR_ROWS = "k string, ts timestamp, side int, seq long, v int"
+CLOCKS = "tops array<long>, met array<long>, watermark long"
 PAIRS = "k string, left_seq long, left_v int, right_seq long, right_v int, status string"
 
 
@@ -225,12 +289,15 @@ def timeout_pair_join_stream_job(
     max_files_per_trigger: int | None = None,
     end: bool = False,
     how: str = "full",
+    idle_ms: int | None = None,
 ) -> DataFrame:
     """One-to-one 10 s timeout pairing of two live streams.
 
     Each input has its own watermark, 10 s behind its largest event time.  Rows
     wait until both watermarks have passed them and are then paired in
     event-time order; a key's last row stays open until its timeout is over.
+    An input that brings nothing while the other moves on by ``idle_ms`` of
+    event time no longer holds back the watermark, until it speaks again.
     A later row is paired with its batch.  With ``end`` all waiting rows come
     out, and the job cannot go on from ``work``.  ``how`` is as in
     :func:`eventide.operators.joins.timeout_pairs`.
@@ -244,8 +311,7 @@ def timeout_pair_join_stream_job(
         return df.select("k", "ts", F.lit(number).alias("side"), "seq", "v")
 
     def pair(rows: DataFrame, batch_id: int, watermark: int | None) -> None:
-        waiting = read_batches(spark, f"{work}/waiting", f"{PAIR_ROWS}, batch int", batch_id)
-        rows = rows.unionByName(waiting.where(F.col("batch") == batch_id - 1).drop("batch")).persist()
+        rows = rows.unionByName(read_last(spark, f"{work}/waiting", PAIR_ROWS, batch_id)).persist()
         t = F.unix_millis("ts")
         ready = rows if watermark is None else rows.where(t <= watermark)
         pairs = timeout_pairs(ready.where("side = 0"), ready.where("side = 1"), PAIR_TIMEOUT_MS / 1000)
@@ -264,15 +330,23 @@ def timeout_pair_join_stream_job(
         rows.unpersist()
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        tops = batch.groupBy("side").agg(F.max(F.unix_millis("ts")).alias("ms"))
-        tops = tops.unionByName(read_batches(spark, f"{work}/tops", "side int, ms long", batch_id)).groupBy("side").agg(F.max("ms").alias("ms"))
-        write_batch(tops, f"{work}/tops", batch_id)
-        seen = dict(tops.collect())
-        pair(batch, batch_id, min(seen.values()) - PAIR_DELAY_MS if len(seen) == 2 else 0)
+        seen = dict(batch.groupBy("side").agg(F.max(F.unix_millis("ts"))).collect())
+        clocks = read_last(spark, f"{work}/clocks", CLOCKS, batch_id).first()
+        tops, met = (list(clocks.tops), list(clocks.met)) if clocks else ([None, None], [None, None])
+        for number, top in seen.items():
+            tops[number] = max(top, tops[number] or top)
+        newest = max((t for t in tops if t is not None), default=0)
+        # Where the newest record stood when each input last brought one.
+        met = [newest if n in seen or m is None else m for n, m in enumerate(met)]
+        active = [t for t, m in zip(tops, met, strict=True) if idle_ms is None or newest - m < idle_ms]
+        reached = 0 if None in active else min(active) - PAIR_DELAY_MS
+        reached = max(reached, clocks.watermark if clocks else 0)
+        write_batch(spark.createDataFrame([(tops, met, reached)], CLOCKS), f"{work}/clocks", batch_id)
+        pair(batch, batch_id, reached)
 
     each_batch(side(left, 0).unionByName(side(right, 1)), step, work)
     if end:
-        pair(spark.createDataFrame([], PAIR_ROWS), next_batch(spark, f"{work}/tops"), None)
+        pair(spark.createDataFrame([], PAIR_ROWS), next_batch(spark, f"{work}/clocks"), None)
         make_dirs(spark, f"{work}/ended")
     found = read_batches(spark, f"{work}/out", PAIRS)
     wanted = {"full": "true", "left": "left_seq IS NOT NULL", "right": "right_seq IS NOT NULL", "inner": "status = 'matched'"}
@@ -374,6 +448,59 @@ def topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_relay_job(spark, stream_path(base_dir, "topic_records"), run_dir(spark, "topic_relay"))
 
 
+def topic_current_values_job(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    kafka_options: dict[str, str] | None = None,
+    topics: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Keep the newest message of every key, and apart from them the messages
+    without a key.
+
+    A message is newer by its offset within the topic partition, however late it
+    comes.  One without a value deletes its key; the deletion stays in the table,
+    so an older message doesn't bring the key back.  A batch becomes visible in
+    both tables at once.  Returns the current values and the messages without key.
+    """
+    rows = stream_topic_records(spark, source, topics, kafka_options, max_files_per_trigger)
+    columns, place = ["offset", "value", "timestamp"], ["topic", "partition", "key"]
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        nameless = batch.where("key IS NULL")
+        if not kafka_options:
+            nameless = new_records(nameless, batch_id, f"{work}/seen", RECORD_ID)
+        write_batch(nameless, f"{work}/without_key", batch_id)
+        newest = batch.where("key IS NOT NULL").select(F.struct(*place).alias("id"), *columns)
+        before = read_keyed_table(spark, f"{work}/current", below=batch_id)
+        if before is not None:
+            newest = newest.unionByName(before.join(newest.select("id").distinct(), "id", "left_semi"))
+        newest = newest.groupBy("id").agg(F.max_by(F.struct(*columns), "offset").alias("row")).select("id", "row.*")
+        upsert_by_key(spark, newest, f"{work}/current", "id", batch_id)
+        commit_batch(spark, work, batch_id)
+
+    each_batch(rows, keep, work)
+    return read_current_values(spark, work)
+
+
+def read_current_values(spark: SparkSession, work: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables of :func:`topic_current_values_job` as of the last batch
+    that is complete in both."""
+    upto = committed(spark, work)
+    schema = "topic string, partition int, key binary, offset long, value binary, timestamp timestamp"
+    table = read_keyed_table(spark, f"{work}/current", below=upto)
+    current = spark.createDataFrame([], schema) if table is None else table.where("value IS NOT NULL").select("id.*", "offset", "value", "timestamp")
+    whole = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TOPIC_SCHEMA.fields)
+    return current, read_batches(spark, f"{work}/without_key", whole, below=upto)
+
+
+def topic_current_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest message of every key in all topics, read as a stream."""
+    work = run_dir(spark, "topic_current_values")
+    return topic_current_values_job(spark, stream_path(base_dir, "topic_records"), work)[0]
+
+
 def publish_relay_count_job(
     spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

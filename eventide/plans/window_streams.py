@@ -11,14 +11,18 @@ ended takes no more input from its ``work`` folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import joins
-from eventide.operators.windows import max_record_by, min_record_by
-from eventide.session import run_dir
-from eventide.sources.tables import KEYED_SCHEMA, read_stream, stream_path
-from eventide.streaming.runner import BoundedStream, file_sink, run_available, run_bounded
+from eventide.operators.accumulate import fold_groups
+from eventide.operators.windows import max_record_by, min_record_by, size_micros, window_start
+from eventide.session import make_dirs, path_exists, run_dir
+from eventide.sources.tables import ARRIVAL, KEYED_SCHEMA, read_stream, stream_path
+from eventide.streaming.batches import next_batch, read_batches, read_last, write_batch
+from eventide.streaming.runner import BoundedStream, each_batch, file_sink, run_available, run_bounded
 
 WINDOW_DELAY = "1 millisecond"
 JOIN_DELAY = "10 seconds"
@@ -73,6 +77,83 @@ def keyed_window_report_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed_window_report_stream_job(spark, stream_path(base_dir, "keyed_records"), work, end=True)
 
 
+OPEN_ROWS = "window_us long, k string, seq long, v int, ts_us long, arrival_ts timestamp"
+
+
+def _with_record(held: list[tuple], *record: object) -> list[tuple]:
+    held.append(record)
+    return held
+
+
+def closed_windows_job(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    size: str,
+    function: Callable[[list[tuple]], tuple],
+    schema: str,
+    max_files_per_trigger: int | None = None,
+    end: bool = False,
+) -> DataFrame:
+    """Hand all records of each key's window to a function once the window has
+    closed: when a record has come whose event time is at or past its end.
+
+    ``function`` gets the records in arrival order, as tuples of ``seq``, ``v`` and
+    the event time in epoch microseconds, and returns values for ``schema``.
+    Records of open windows wait in a table that each batch writes anew, so choose
+    windows that are not much longer than the time between batches.  Records behind
+    a closed window are dropped.  With ``end`` all windows close when the input
+    ends, and the job cannot go on from ``work``.
+    """
+    if path_exists(spark, f"{work}/ended"):
+        raise RuntimeError(f"the windows in {work} have closed for the end of input; start from a new work folder")
+    rows = read_stream(spark, source, KEYED_SCHEMA, max_files_per_trigger).where("k IS NOT NULL AND v IS NOT NULL AND ts IS NOT NULL")
+    rows = rows.select(F.unix_micros(window_start("ts", size)).alias("window_us"), "k", "seq", "v", F.unix_micros("ts").alias("ts_us"), "arrival_ts")
+    length = size_micros(size)
+
+    def close(closing: DataFrame, batch_id: int) -> None:
+        found = fold_groups(
+            closing, ["window_us", "k"], ARRIVAL, ["seq", "v", "ts_us"], list, _with_record, function, schema
+        )
+        write_batch(found, f"{work}/out", batch_id)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        last = read_last(spark, f"{work}/clock", "us long", batch_id).first()
+        seen = batch.agg(F.max("ts_us")).first()[0]
+        ends = F.col("window_us") + length
+        waiting = read_last(spark, f"{work}/open", OPEN_ROWS, batch_id)
+        present = waiting.unionByName(batch.where(ends > last.us) if last else batch)
+        now = max((t for t in (last and last.us, seen) if t is not None), default=0)
+        close(present.where(ends <= now), batch_id)
+        write_batch(present.where(ends > now), f"{work}/open", batch_id)
+        write_batch(spark.createDataFrame([(now,)], "us long"), f"{work}/clock", batch_id)
+
+    each_batch(rows, step, work)
+    if end:
+        following = next_batch(spark, f"{work}/clock")
+        close(read_last(spark, f"{work}/open", OPEN_ROWS, following), following)
+        make_dirs(spark, f"{work}/ended")
+    found = read_batches(spark, f"{work}/out", f"window_us long, k string, {schema}")
+    return found.select(F.timestamp_micros("window_us").alias("window_start"), *found.columns[1:])
+
+
+def pause_profile(records: list[tuple]) -> tuple:
+    """Sequence numbers, the middle value (the smaller of two) and the longest
+    pause in whole milliseconds."""
+    times = sorted(t for _, _, t in records)
+    pauses = (b - a for a, b in zip(times, times[1:], strict=False))
+    return [seq for seq, _, _ in records], sorted(v for _, v, _ in records)[(len(records) - 1) // 2], max(pauses, default=0) // 1000
+
+
+PROFILE = "seqs array<bigint>, v_median int, longest_pause_ms bigint"
+
+
+def hourly_profile_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and longest pause of each key's hour, over the keyed stream."""
+    work = run_dir(spark, "hourly_profile_stream")
+    return closed_windows_job(spark, stream_path(base_dir, "keyed_records"), work, "1 hour", pause_profile, PROFILE, end=True)
+
+
 # ---------------------------------------------------------------- two streams
 
 

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import running_agg
-from eventide.session import list_dirs, path_exists, remove_dir
+from eventide.session import list_dirs, make_dirs, path_exists, remove_dir
 
 # Every so many versions a keyed table's changes are merged into one base.
 COMPACT_EVERY = 16
+#: Offsets whose bits make one block, as Spark's bitmap functions have it.
+OFFSETS = 32768
 
 _written: set[str] = set()
 
@@ -42,6 +44,25 @@ def read_batches(spark: SparkSession, path: str, schema: str, below: int | None
     return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*names) if paths else spark.createDataFrame([], schema)
 
 
+def read_last(spark: SparkSession, path: str, schema: str, below: int) -> DataFrame:
+    """The rows that the last batch under id ``below`` left for later ones;
+    empty before the first."""
+    last = max((int(d[6:]) for d in list_dirs(spark, path) if d.startswith("batch=") and int(d[6:]) < below), default=None)
+    return spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(f"{path}/batch={last}")
+
+
+def commit_batch(spark: SparkSession, work: str, batch_id: int) -> None:
+    """Make all outputs of a batch visible at once, after the last of them has
+    been written.  Creating one folder is a single step on any file system."""
+    make_dirs(spark, f"{work}/committed/batch={batch_id}")
+
+
+def committed(spark: SparkSession, work: str) -> int:
+    """The id after the last committed batch.  Readers of several outputs pass
+    it as ``below`` to each, and so see a batch in all of them or in none."""
+    return next_batch(spark, f"{work}/committed")
+
+
 def _done(spark: SparkSession, table: str, kind: str, below: int | None) -> list[int]:
     found = [int(d.split("=")[1]) for d in list_dirs(spark, table) if d.startswith(f"{kind}=")]
     return sorted(v for v in found if (below is None or v < below) and path_exists(spark, f"{table}/{kind}={v}/_SUCCESS"))
@@ -119,22 +140,25 @@ def running_totals(
 def new_records(batch: DataFrame, batch_id: int, seen: str, ids: Sequence[str]) -> DataFrame:
     """The batch's records that no earlier batch had, one per record id.
 
-    ``ids`` end with the offset; the others name a partition.  Records past
-    the highest offset seen in their partition are new; only the others are
-    looked up among all ids, so a late record still counts and a replayed one
-    never does, however late it comes.
+    ``ids`` end with the offset; the others name a partition.  The offsets seen
+    are kept as one bit each, in blocks that are full or nearly so and therefore
+    compress to little, so a late record still counts and a replayed one never
+    does, however late it comes.  A batch touches only its own offsets' blocks.
     """
     spark = batch.sparkSession
-    schema = ", ".join(f"{c} {t}" for c, t in batch.select(*ids).dtypes)
     *partition, offset = ids
-    rows = batch.dropDuplicates(list(ids))
-    tops = read_batches(spark, f"{seen}/tops", schema, batch_id).groupBy(*partition).agg(F.max(offset).alias("_top"))
-    marked = rows.join(tops, partition, "left").withColumn("_past", F.coalesce(F.col(offset) > F.col("_top"), F.lit(True))).persist()
-    fresh = marked.where("_past")
-    again = marked.where("NOT _past")
-    if not again.isEmpty():
-        known = read_batches(spark, f"{seen}/ids", schema, batch_id)
-        fresh = fresh.unionByName(again.join(known, list(ids), "left_anti"))
-    write_batch(fresh.select(*ids), f"{seen}/ids", batch_id)
-    write_batch(fresh.groupBy(*partition).agg(F.max(offset).alias(offset)).select(*ids), f"{seen}/tops", batch_id)
+    block = F.struct(*partition, F.floor(F.col(offset) / OFFSETS).alias("block"))
+    bit = F.pmod(F.col(offset), F.lit(OFFSETS))
+    rows = batch.dropDuplicates(list(ids)).withColumn("_block", block)
+    known = read_keyed_table(spark, seen, below=batch_id)
+    if known is not None:
+        known = known.join(rows.select("_block").distinct(), "_block", "left_semi")
+        byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        has = F.call_function("getbit", byte.cast("bigint"), (bit % 8).cast("int")) == 1
+        rows = rows.join(known, "_block", "left").where(~F.coalesce(has, F.lit(False))).drop("_bits")
+    fresh = rows.persist()
+    bits = fresh.groupBy("_block").agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    if known is not None:
+        bits = bits.unionByName(known).groupBy("_block").agg(F.bitmap_or_agg("_bits").alias("_bits"))
+    upsert_by_key(spark, bits, seen, "_block", batch_id)
     return fresh.select(*batch.columns)

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, rows_of
+from conftest import assert_same, data_dir, norm, rows_of
 from eventide.plans import connected, keyed, ordered, streams, text, topics, window_streams
 from eventide.sources.topic import stream_options
 
@@ -321,3 +321,106 @@ def test_upsert_replay_rebuilds_the_same_version(spark):
     streams.upsert_by_key(spark, second, table, "word", 1)
     got = sorted(tuple(r) for r in streams.read_keyed_table(spark, table).collect())
     assert got == [("a", 1), ("b", 5), ("c", 1)]
+
+
+def alarm_walk(rows: list[tuple], quiet: int) -> Counter:
+    """Alarms of (k, ts, seq) rows taken one by one, with a timer per key."""
+    clock, newest, waiting, fired = 0, {}, {}, Counter()
+    for k, ts, seq in rows:
+        clock = max(clock, ts)
+        for key in [key for key, (at, _) in waiting.items() if clock > at + quiet]:
+            fired[(key, *waiting.pop(key))] += 1
+        if ts > newest.get(k, -1):
+            newest[k] = ts
+            waiting[k] = (ts, seq)
+            if clock > ts + quiet:
+                fired[(k, *waiting.pop(k))] += 1
+    return fired + Counter((key, *alarm) for key, alarm in waiting.items())
+
+
+def arrived(spark, condition: str) -> list:
+    rows = spark.read.parquet(os.path.join(data_dir("odd"), "keyed_records.parquet")).where(condition)
+    return sorted(rows.select("*", F.unix_micros("ts").alias("us")).collect(), key=lambda r: (r.arrival_ts, r.seq))
+
+
+def test_alarms_equal_a_walk_for_any_files(spark):
+    """Later records cancel alarms, late ones don't, and silent keys are found
+    by the clock of others; also across a restart."""
+    walked = alarm_walk([(r.k, r.us, r.seq) for r in arrived(spark, "k IS NOT NULL AND ts IS NOT NULL")], 600_000_000)
+    for parts in (1, 5):
+        paths = split_files("keyed_records", ["arrival_ts", "seq"], parts)
+        out = two_runs(lambda **kw: streams.silence_alarm_job(spark, **kw), paths, second={"end": True}) if parts > 1 else (
+            streams.silence_alarm_job(spark, staged(paths, 1), fresh(), end=True)
+        )
+        assert_same(rows_of(out.select("k", F.unix_micros("last_ts"), "last_seq")), walked)
+
+
+def test_closed_windows_reach_a_function_once(spark):
+    """Windows without late records hold exactly their records; late ones count
+    or not, and no window comes out twice."""
+    held, late, newest = defaultdict(list), set(), 0
+    for r in arrived(spark, "k IS NOT NULL AND ts IS NOT NULL AND v IS NOT NULL"):
+        window = (r.us // 3_600_000_000, r.k)
+        held[window].append((r.seq, r.v, r.us))
+        if newest >= (window[0] + 1) * 3_600_000_000:
+            late.add(window)
+        newest = max(newest, r.us)
+    paths = split_files("keyed_records", ["arrival_ts", "seq"], 5)
+
+    def job(**kw):
+        return window_streams.closed_windows_job(spark, size="1 hour", function=window_streams.pause_profile, schema=window_streams.PROFILE, **kw)
+
+    rows = two_runs(job, paths, second={"end": True}).select((F.unix_micros("window_start") / 3_600_000_000).cast("long"), "k", "seqs", "v_median", "longest_pause_ms").collect()
+    found = {(r[0], r[1]): tuple(r[2:]) for r in rows}
+    assert len(found) == len(rows)
+    exact = {w: window_streams.pause_profile(h) for w, h in held.items() if w not in late}
+    assert len(exact) > 100 and {w: found[w] for w in exact} == exact
+
+
+def test_current_values_of_any_arrival_order(spark):
+    """The highest offset of a key wins although its records come in any order
+    and again; a deletion holds; messages without key stand apart, once."""
+    records = topics.records(spark, data_dir("odd")).collect()
+    newest = {}
+    for r in records:
+        if r.key is not None:
+            place = (r.topic, r.partition, bytes(r.key))
+            newest[place] = max(newest.get(place, r), r, key=lambda x: x.offset)
+    want = Counter((*p, r.offset, bytes(r.value), norm(r.timestamp)) for p, r in newest.items() if r.value is not None)
+    for order in (["offset"], ["value", "offset"]):
+        out, nameless = two_runs(lambda **kw: streams.topic_current_values_job(spark, **kw), split_files("topic_records", order))
+        assert_same(rows_of(out), want)
+        assert_same(rows_of(nameless.select("topic", "partition", "offset")), Counter((r.topic, r.partition, r.offset) for r in records if r.key is None))
+
+
+def test_readers_see_a_batch_in_all_outputs_or_none(spark):
+    """A batch whose last output wasn't written stays unseen in all of them."""
+    paths, work = split_files("topic_records", ["offset"]), fresh()
+    current, nameless = streams.topic_current_values_job(spark, staged(paths, 2), work, 1)
+    before = rows_of(current), rows_of(nameless)
+    row = spark.createDataFrame([(("t", 0, b"k"), 1, b"v", None)], "id struct<topic: string, partition: int, key: binary>, offset long, value binary, timestamp timestamp")
+    streams.upsert_by_key(spark, row, f"{work}/current", "id", 2)
+    assert tuple(rows_of(t) for t in streams.read_current_values(spark, work)) == before
+    streams.commit_batch(spark, work, 2)
+    assert streams.read_current_values(spark, work)[0].where("topic = 't'").count() == 1
+
+
+def test_offsets_seen_stay_small(spark):
+    """Replays count once over many batches, and the files kept don't grow."""
+    seen, files = fresh() + "/seen", {}
+    for batch in range(40):
+        rows = [("t", batch % 2, o) for o in range(batch * 50, batch * 50 + 80)] + [("t", 0, 7)]
+        new = streams.new_records(spark.createDataFrame(rows, "topic string, partition int, offset long"), batch, seen, ["topic", "partition", "offset"])
+        before = {("t", b % 2, o) for b in range(batch) for o in [*range(b * 50, b * 50 + 80)]} | ({("t", 0, 7)} if batch else set())
+        assert {tuple(r) for r in new.collect()} == set(rows) - before
+        files[batch] = sum(len(os.listdir(os.path.join(seen, d))) for d in os.listdir(seen))
+    assert files[39] <= 2 * files[19]
+
+
+def test_a_silent_input_does_not_hold_the_pairing_back(spark):
+    """With one input silent, its partner's records come out before the end."""
+    left = split_files("keyed_records", ["ts", "seq"], 6)
+    right = staged(split_files("paired_records", ["ts", "seq"], 40), 1)
+    held = streams.timeout_pair_join_stream_job(spark, staged(left, 6), right, fresh(), 1)
+    moving = streams.timeout_pair_join_stream_job(spark, staged(left, 6), right, fresh(), 1, idle_ms=3_600_000)
+    assert moving.count() > 2 * held.count()
