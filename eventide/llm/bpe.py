@@ -6,6 +6,11 @@ grows on both sides until it ends at places where every tokenisation of the
 text must have a boundary, so the tokens outside it cannot change.  Joining is
 associative, so any tree over the parts gives the same tokens.  Decoding
 concatenates token bytes up the same kind of tree.
+
+A run of one kind of character can be longer than a part: a million spaces, say.
+The split pattern makes it a single piece, which is halved too.  There the window
+around a seam grows until its outer tokens are those found before; as every two
+neighbours are then known to stand side by side, the whole row of tokens stands.
 """
 
 from __future__ import annotations
@@ -23,12 +28,16 @@ from pyspark.sql import functions as F
 
 #: The split pattern of the rank files; pieces are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = regex.compile(PATTERN)
 #: Where a piece must end whatever surrounds it: after a letter or digit when
 #: another kind of character follows, and after any other mark when white
 #: space or a digit follows.  No piece goes on across these.
 BOUNDARY = regex.compile(
     r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=[^\s\p{L}\p{N}])(?=[\s\p{N}])"
 )
+#: A run of more than this many like characters is encoded as a piece of its
+#: own.  Where it begins shows within a few characters.
+SHORTEST_RUN, OPENING = 16, 4
 #: Characters that are encoded at once, and the first width of a seam's window.
 LEAF, WINDOW = 8192, 32
 #: Texts whose tokens a worker holds at once.
@@ -42,11 +51,40 @@ class Codec:
         pairs = (line.split() for line in ranks.splitlines() if line)
         table = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._leaf, self._window = max(leaf, 1), window
+        least = max(self._leaf, SHORTEST_RUN)
+        self._runs = regex.compile(rf"\s{{{least},}}+|\p{{L}}{{{least},}}+|\p{{N}}{{{least},}}+|[^\s\p{{L}}\p{{N}}]{{{least},}}+")
         self._coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text`` (unsigned 32-bit)."""
-        return self._encode(text, 0, len(text))
+        parts, done = [], 0
+        for run in self._runs.finditer(text) if len(text) > self._leaf else ():
+            # Cut where a piece must end, and walk the pieces up to the run's own.
+            certain = self._stable_before(text, done, max(run.start(), done))
+            parts.append(self._encode(text, done, certain))
+            for piece in SPLIT.finditer(text, certain, run.start() + OPENING):
+                if piece.end() < run.start() + OPENING:
+                    parts.append(self._piece(piece.group().encode()))
+            # The last white space before a word belongs to what follows.
+            done = run.end() - (text[run.start()].isspace() and run.end() < len(text))
+            parts.append(self._piece(text[piece.start() : done].encode()))
+        return np.concatenate([*parts, self._encode(text, done, len(text))])
+
+    def _piece(self, piece: bytes) -> np.ndarray:
+        """Token ids of one piece of the split pattern."""
+        if len(piece) <= self._leaf:
+            return np.array(self._coder._encode_single_piece(piece), np.uint32)
+        seam = len(piece) // 2
+        left, right = self._piece(piece[:seam]), self._piece(piece[seam:])
+        width = self._window
+        while width < max(len(left), len(right)):
+            before, after = left[-width:], right[:width]
+            joined = self._coder.decode_bytes([*before.tolist(), *after.tolist()])
+            window = np.array(self._coder._encode_single_piece(joined), np.uint32)
+            if (width >= len(left) or window[0] == before[0]) and (width >= len(right) or window[-1] == after[-1]):
+                return np.concatenate([left[:-width], window, right[width:]])
+            width *= 2
+        return np.array(self._coder._encode_single_piece(piece), np.uint32)
 
     def _part(self, text: str, start: int, end: int) -> np.ndarray:
         return np.array(self._coder.encode_ordinary(text[start:end]), np.uint32)

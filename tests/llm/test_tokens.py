@@ -43,6 +43,33 @@ def test_joined_parts_equal_one_encoding(ranks, library, leaf, window):
         assert codec.decode(ids) == text.encode()
 
 
+#: Made-up pieces around which long runs stand.
+AROUND = ["", " ", "\n", "  ", "a", "'", "x'", " '", "!", "7", "\n\n", "'s", " b", "é", "\t "]
+
+
+@pytest.mark.parametrize(("leaf", "window"), [(16, 1), (20, 2), (64, 8)])
+def test_runs_longer_than_a_part(ranks, library, leaf, window):
+    """Runs of spaces, letters, digits and marks, whatever stands around them."""
+    rng = random.Random(leaf)
+    codec = bpe.Codec(ranks, leaf=leaf, window=window)
+    for _ in range(4000):
+        text = "".join(
+            rng.choice(AROUND) + rng.choice(AROUND) + "".join(rng.choices(rng.choice([" ", " \n", "a", "etaoin", "é中", "123", "!", "'.", "🙂!"]), k=rng.randint(1, 150)))
+            for _ in range(rng.randint(1, 4))
+        ) + rng.choice(AROUND)
+        ids = codec.encode(text)
+        assert ids.tolist() == library.encode_ordinary(text), text
+
+
+@pytest.mark.parametrize("like", [" ", "a", "!", "\n", "0", "é"])
+def test_a_million_like_characters(ranks, library, like):
+    ids = bpe.Codec(ranks).encode(f"word{like * 1_000_000} end")
+    assert library.decode_bytes(ids.tolist()).decode() == f"word{like * 1_000_000} end"
+    # Far from its ends a run is encoded like a short one.
+    short = library.encode_ordinary(f"word{like * 4000} end")
+    assert ids[:100].tolist() == short[:100] and ids[-3:].tolist() == short[-3:]
+
+
 def test_encoded_documents(spark, odd_docs, no_docs, ranks, library):
     shared = bpe.load_ranks(spark, tokenizer_file(BYTE_BPE))
     texts = sorted((r.doc_id or 0, r.text or "") for r in odd_docs.collect())
