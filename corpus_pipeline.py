@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import bpe, line_dedup, mixture, near_text, quality
-from eventide.llm.queries import BYTE_BPE, read, tokenizer_file
+from eventide.llm.queries import BYTE_BPE, CRAWLS, read, tokenizer_file
 from eventide.llm.tables import staged
 
 
@@ -38,7 +38,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def source_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Select documents to the target weights, some in more than one epoch."""
-    return mixture.mix(docs).select(docs.columns)
+    return mixture.mix(docs, crawls=CRAWLS).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

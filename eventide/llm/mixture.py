@@ -9,6 +9,8 @@ epochs of its documents and, of the last epoch, the prefix that fits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -19,7 +21,6 @@ LEVELS = ("domain", "lang", "source")
 #: Default weights of a node among its siblings, by level and name; 1 where
 #: none is given.  The crawl dump is one domain, curated sources the other.
 WEIGHTS = {"domain": {"crawl": 0.36, "curated": 0.64}, "lang": {"en": 0.64, "de": 0.13, "fr": 0.13, "es": 0.1}}
-CRAWL = ("src0",)
 #: Tokens wanted per token there is, and passes over a document at most.
 BUDGET, MAX_EPOCHS = 1.2, 2
 #: Documents of a leaf that are put in order at once.
@@ -31,9 +32,9 @@ def estimated_tokens(text: Column) -> Column:
     return F.greatest(F.ceil(F.octet_length(F.coalesce(text, F.lit(""))) / F.lit(4)), F.lit(1)).cast("bigint")
 
 
-def domain_of(source: Column) -> Column:
-    """The domain of a source: ``crawl`` or ``curated``."""
-    return F.when(source.isin(*CRAWL), "crawl").otherwise("curated")
+def domain_of(source: Column, crawls: Sequence[str]) -> Column:
+    """The domain of a source: ``crawl`` for those named, else ``curated``."""
+    return F.when(source.isin(*crawls), "crawl").otherwise("curated")
 
 
 def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
@@ -80,12 +81,14 @@ def mix(
     budget: float = BUDGET,
     max_epochs: float = MAX_EPOCHS,
     seed: int = 17,
+    crawls: Sequence[str] = (),
     domain: Column | None = None,
     tokens: Column | None = None,
 ) -> DataFrame:
     """Select documents so that the leaves' tokens follow their targets.
 
-    ``docs`` has doc_id, text, lang and source.  Returns its rows with the
+    ``docs`` has doc_id, text, lang and source.  ``crawls`` names the sources that
+    are crawl dumps; or ``domain`` gives each row's domain.  Returns its rows with the
     struct ``mix`` (domain, tokens, epoch); a document taken in several epochs
     has a row for each.  Null languages and sources are leaves of their own.
     Rows equal in id and text are taken or left together.  An input column
@@ -93,7 +96,7 @@ def mix(
     """
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 1)
     leaf = F.struct(
-        (domain_of(F.col("source")) if domain is None else domain).alias("domain"),
+        (domain_of(F.col("source"), crawls) if domain is None else domain).alias("domain"),
         F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce("source", F.lit("")).alias("source"),
     )
@@ -118,9 +121,11 @@ def mix(
     so_far = F.sum("held").over(W.partitionBy(*LEVELS).orderBy("block"))
     ends = sums.withColumn("so_far", so_far)
     whole = ends.filter("so_far <= left").groupBy(*LEVELS).agg(F.max("last").alias("cut"))
-    final = (
-        ends.filter("so_far > left AND so_far - held < left")
-        .select(*LEVELS, "block", (F.col("so_far") - F.col("held")).alias("before"))
+    # One row per leaf; as a table its size is known, so the join below needn't
+    # deal a large leaf's documents into one task.
+    final = staged(
+        ends.filter("so_far > left AND so_far - held < left").select(*LEVELS, "block", (F.col("so_far") - F.col("held")).alias("before")),
+        "mixture/ends",
     )
     running = F.col("before") + F.sum("tokens").over(W.partitionBy(*LEVELS).orderBy("key").rangeBetween(W.unboundedPreceding, 0))
     part = (

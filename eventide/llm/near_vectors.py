@@ -69,14 +69,17 @@ def _decode(vector: np.ndarray, words: int, filters: float) -> np.ndarray:
     return np.concatenate(found).astype(np.int32)
 
 
-def _units(column: pa.Array) -> list[np.ndarray]:
+def _units(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """Each vector scaled to length 1 in double precision."""
-    found = []
-    for values in column:
-        vector = np.array(values.as_py(), np.float64)
-        vector /= np.abs(vector).max()
-        found.append(vector / np.sqrt(vector @ vector))
-    return found
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if not len(lists):
+        return []
+    sizes = pc.list_value_length(lists).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    values = lists.flatten().to_numpy().astype(np.float64)
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), sizes)
+    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), sizes)
+    return np.split(values, starts[1:])
 
 
 def _filter(words: int, filters: float):

@@ -17,6 +17,8 @@ from eventide.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
 WORD_BPE = "word_bpe_49k.json"
+#: Sources of ``documents`` that are crawl dumps.
+CRAWLS = ("src0",)
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -76,7 +78,7 @@ def document_token_counts(spark: SparkSession, base_dir: str, tokenizers: str |
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents selected to the target weights, a row per epoch."""
-    return mixture.mix(read(spark, base_dir, "documents")).select("doc_id", "lang", "source", "mix.*")
+    return mixture.mix(read(spark, base_dir, "documents"), crawls=CRAWLS).select("doc_id", "lang", "source", "mix.*")
 
 
 def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:

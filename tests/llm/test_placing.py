@@ -83,12 +83,12 @@ def test_mixture_follows_its_weights(spark):
     rows = [(i, "x" * 40, "en" if i % 4 else "de", f"src{i % 2}", 0, 0, "") for i in range(20_000)]
     docs = spark.createDataFrame(rows, DOCS)
     weights = {"domain": {"crawl": 1, "curated": 3}, "lang": {"en": 1, "de": 1}}
-    taken = mix(docs, weights, budget=0.5).groupBy("mix.domain", "lang").agg(F.sum("mix.tokens")).collect()
+    taken = mix(docs, weights, budget=0.5, crawls=["src0"]).groupBy("mix.domain", "lang").agg(F.sum("mix.tokens")).collect()
     shares = {(r[0], r[1]): r[2] / 100_000 for r in taken}
     # Half of the crawl is German; the curated sources are English only.
     assert shares == pytest.approx({("crawl", "en"): 0.125, ("crawl", "de"): 0.125, ("curated", "en"): 0.75}, abs=0.001)
-    again = mix(docs, weights, budget=0.5).select("doc_id", "mix.epoch")
-    assert sorted(again.collect()) == sorted(mix(docs, weights, budget=0.5).select("doc_id", "mix.epoch").collect())
+    again = mix(docs, weights, budget=0.5, crawls=["src0"]).select("doc_id", "mix.epoch")
+    assert sorted(again.collect()) == sorted(mix(docs, weights, budget=0.5, crawls=["src0"]).select("doc_id", "mix.epoch").collect())
 
 
 def test_mixture_of_odd_documents(odd_docs, no_docs):
