@@ -60,6 +60,50 @@ def test_groups_of_up_to_a_shard_stay_whole(spark):
     assert {t: len({r.shard for r in found if texts[r.doc_id] == t}) for t in sizes} == dict.fromkeys(sizes, 1)
 
 
+def cut_links(groups: dict, where: dict) -> int:
+    """Links between documents of different shards."""
+    cut = 0
+    for members in groups.values():
+        held = Counter(where[i] for i in members)
+        cut += (held.total() ** 2 - sum(n * n for n in held.values())) // 2
+    return cut
+
+
+def one_by_one(groups: dict, shards: int, quota: int, rounds: int) -> dict:
+    """Label propagation in memory: documents move in turn to the shard of most
+    of their neighbours, if it has room or a document there wishes to come back."""
+    member_of = {i: key for key, members in groups.items() for i in members}
+    rng = random.Random(1)
+    where = {i: rng.randrange(shards) for i in member_of}
+    load = Counter(where.values())
+    for _ in range(rounds):
+        for i, key in member_of.items():
+            near = Counter(where[j] for j in groups[key] if j != i)
+            best = max(near, key=near.get)
+            if near[best] > near[where[i]] and load[best] < quota:
+                load[where[i]] -= 1
+                load[best] += 1
+                where[i] = best
+    return where
+
+
+def test_linked_documents_move_together(spark):
+    """Documents that open alike end up in few shards: hardly more links are cut
+    than by moving one document at a time, and far fewer than at first."""
+    rng = random.Random(4)
+    groups, rows = defaultdict(list), []
+    for i in range(2400):
+        key = rng.randrange(120)
+        groups[key].append(i)
+        rows.append((i, f"opening {key}\nown text {i}\nown end {i}"))
+    found = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    check_shards(found, 8)
+    cut = cut_links(groups, {r.doc_id: r.shard for r in found})
+    scattered = cut_links(groups, {i: rng.randrange(8) for i in range(2400)})
+    walked = cut_links(groups, one_by_one(groups, 8, 300, 10))
+    assert cut <= 0.5 * scattered and cut <= 1.25 * walked + 0.05 * scattered
+
+
 def test_shards_of_odd_documents(odd_docs, no_docs):
     found = balanced_shards(odd_docs, 5).collect()
     assert len(found) == len(odd_rows())
