@@ -17,8 +17,12 @@ from eventide.llm.tables import staged, text_key
 
 LINES = 3
 #: Characters, spaces around pieces aside, that a window within lines has at
-#: least, and the most pieces it may take to reach them.
-PASSAGE, PIECES = 90, 16
+#: least, and the pieces that nearly always reach them.
+PASSAGE, PIECES = 90, 8
+#: Places of one window that a task compares.
+COMMON = 2000
+#: Above the characters of any text, which hold less than 2^31.
+WIDE = 1 << 32
 #: A piece ends behind a sentence, or a word that ends in one of a few letters,
 #: which holds for one word in five or so and needs no punctuation.
 PIECE_END = "(?<=[.!?dgkmpu]\\x20)(?=[^\\x20\\x09-\\x0D])|(?<=[\u3002\uff01\uff1f\uff0c])(?=[^\\x20\\x09-\\x0D])"
@@ -35,46 +39,45 @@ def _pieces(text: Column) -> Column:
     )
 
 
-def _windows(pieces: Column) -> Column:
-    """Windows over pieces with content: the first piece (``at``), the last
-    one, and two hashes of different kinds, 96 bits, that name the window."""
+def _windows(hashes: Column, lengths: Column, lines: Column) -> Column:
+    """Windows over the pieces with content, given the hashes, lengths and line
+    numbers of those: the first piece (``at``), the last one, and two hashes of
+    different kinds that name the window."""
 
-    def grown(state: Column, x: Column) -> Column:
-        more = F.struct(
-            (state["n"] + 1).alias("n"),
-            (state["chars"] + F.length(x["piece"])).alias("chars"),
-            F.xxhash64(state["a"], x["piece"]).alias("a"),
-            F.hash(state["b"], x["piece"]).alias("b"),
-        )
-        return F.when(state["chars"] >= PASSAGE, state).otherwise(more)
-
-    none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars"), F.lit(0).cast("bigint").alias("a"), F.lit(0).alias("b"))
-    every = F.sequence(F.lit(0), F.size(pieces) - 1)
-    passages = F.transform(
-        every,
-        lambda i: F.aggregate(
-            F.slice(pieces, i + 1, PIECES),
-            none,
-            grown,
-            lambda s: F.struct(i.alias("at"), (i + s["n"] - 1).alias("last"), s["a"].alias("a"), s["b"].alias("b"), (s["chars"] >= PASSAGE).alias("whole")),
-        ),
-    )
-    starts = F.concat(
-        F.filter(every, lambda i: (i == 0) | (pieces[i]["line"] != pieces[F.greatest(i - 1, F.lit(0))]["line"])), F.array(F.size(pieces))
+    def named(first: Column, count: Column) -> Column:
+        held = F.slice(hashes, first + 1, count)
+        return F.struct(first.alias("at"), (first + count - 1).alias("last"), F.xxhash64(held).alias("a"), F.hash(held).alias("b"))
+
+    def passage(length: Column, i: Column) -> Column:
+        # Pieces so far and their characters, as one number.
+        def grown(state: Column, more: Column) -> Column:
+            return F.when(state % WIDE >= PASSAGE, state).otherwise(state + more + WIDE)
+
+        def reach(pieces: Column) -> Column:
+            return F.aggregate(pieces, F.lit(0).cast("bigint"), grown)
+
+        # Most passages are a few pieces; only others look at all that follow.
+        near = reach(F.slice(lengths, i + 1, PIECES))
+        return F.transform(
+            F.array(near),
+            lambda state: F.when(state % WIDE >= PASSAGE, state).when(i + PIECES < F.size(lengths), reach(F.slice(lengths, i + 1, PASSAGE))),
+        )[0]
+
+    whole = F.transform(
+        F.transform(lengths, passage), lambda state, i: F.when(state % WIDE >= PASSAGE, named(i, F.floor(state / WIDE).cast("int")))
     )
+    every = F.sequence(F.lit(0), F.size(lines) - 1)
+    starts = F.concat(F.filter(every, lambda i: (i == 0) | (lines[i] != lines[F.greatest(i - 1, F.lit(0))])), F.array(F.size(lines)))
 
     def three(starts: Column) -> Column:
-        def window(i: Column) -> Column:
-            words = F.slice(pieces, starts[i] + 1, starts[i + LINES] - starts[i])["piece"]
-            return F.struct(
-                starts[i].alias("at"), (starts[i + LINES] - 1).alias("last"), F.xxhash64(words).alias("a"), F.hash(words).alias("b"), F.lit(True).alias("whole")
-            )
-
         # A sequence would count down where there are too few lines.
-        return F.when(F.size(starts) > LINES, F.transform(F.sequence(F.lit(0), F.size(starts) - 1 - LINES), window)).otherwise(F.array())
+        return F.when(
+            F.size(starts) > LINES,
+            F.transform(F.sequence(F.lit(0), F.size(starts) - 1 - LINES), lambda i: named(starts[i], starts[i + LINES] - starts[i])),
+        ).otherwise(F.array())
 
-    lines = F.flatten(F.transform(F.array(starts), three))
-    return F.filter(F.concat(passages, lines), lambda w: w["whole"])
+    found = F.concat(F.filter(whole, lambda w: w.isNotNull()), F.flatten(F.transform(F.array(starts), three)))
+    return F.when(F.size(lines) > 0, found)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,23 +93,40 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.filter(_pieces(F.coalesce(F.col(text_col), F.lit(""))), lambda x: x["piece"].rlike(WORDED)),
         lambda x: F.struct(x["line"].alias("line"), F.trim(x["piece"]).alias("piece")),
     )
+    pieces = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"), worded.alias("pieces"))
+    measured = pieces.select(
+        "doc_id",
+        "key",
+        F.transform("pieces", lambda x: F.xxhash64(x["piece"])).alias("hashes"),
+        F.transform("pieces", lambda x: F.length(x["piece"]).cast("bigint")).alias("lengths"),
+        F.col("pieces.line").alias("lines"),
+    )
     windows = staged(
-        docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"), worded.alias("pieces"))
-        .filter(F.size("pieces") > 0)
-        .select("doc_id", "key", F.explode(_windows(F.col("pieces"))).alias("w"))
-        .select("doc_id", "key", "w.at", "w.last", "w.a", "w.b"),
+        measured.select("doc_id", "key", F.explode(_windows(F.col("hashes"), F.col("lengths"), F.col("lines"))).alias("w")).select(
+            "doc_id", "key", (F.shiftleft(F.col("w.at").cast("bigint"), 32) + F.col("w.last")).alias("span"), "w.a", "w.b"
+        ),
         "line_dedup/windows",
     )
     # Most windows stand once.  Counting one hash sorts them out before whole
-    # rows are compared.
-    frequent = windows.groupBy("a").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("a")
-    shared = staged(windows.join(frequent, "a"), "line_dedup/shared")
-    place = F.struct("doc_id", "key", "at")
+    # rows are compared, and tells which ones are so common that their places
+    # are dealt over several tasks.
+    frequent = windows.groupBy("a").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    parts = F.floor(F.col("times") / F.lit(COMMON)).cast("int")
+    shared = staged(windows.join(frequent.select("a", parts.alias("parts")), "a"), "line_dedup/shared")
+    place = F.struct("doc_id", "key", "span")
+    firsts = shared.groupBy("a", "b").agg(F.min(place).alias("first"), F.max("parts").alias("parts"))
+    firsts = firsts.select("a", "b", "first", F.explode(F.sequence(F.lit(0), F.col("parts"))).alias("part"))
     return (
-        shared.join(shared.groupBy("a", "b").agg(F.min(place).alias("first")), ["a", "b"])
+        shared.withColumn("part", F.pmod(F.xxhash64("doc_id", "span"), F.col("parts") + 1).cast("int"))
+        .drop("parts")
+        .join(firsts, ["a", "b", "part"])
         .filter(~place.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "key")
-        .agg(F.collect_set(F.struct("at", "last")).alias("spans"))
+        .agg(F.collect_set("span").alias("spans"))
+        .withColumn(
+            "spans",
+            F.transform("spans", lambda s: F.struct(F.shiftright(s, 32).cast("int").alias("at"), s.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("last"))),
+        )
     )
 
 

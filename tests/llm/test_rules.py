@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow as pa
 
 from eventide.llm.arrays import text_blocks
-from eventide.llm.line_dedup import dedup_lines
+from eventide.llm.line_dedup import PASSAGE, PIECE_END, WORDED, dedup_lines
 from eventide.llm.quality import keep_good, quality_report, word_statistics
 from eventide.llm.secrets import find_secrets
 
@@ -103,6 +103,51 @@ def test_repeated_passages_inside_lines(spark):
         assert len(left) <= 80 + 30
 
 
+def cut_in_memory(docs: dict[int, str]) -> dict[int, str]:
+    """The documents without passages that stand earlier, by comparing every
+    window of pieces as text."""
+    pieces, windows = {}, {}
+    for doc, text in docs.items():
+        pieces[doc] = [(n, p) for n, line in enumerate(text.split("\n")) for p in re.split(PIECE_END, line)]
+        own = [(i, n, p.strip(" ")) for i, (n, p) in enumerate(pieces[doc]) if re.search(WORDED, p)]
+        for first in range(len(own)):
+            last, chars = first, 0
+            while last < len(own) and chars < PASSAGE:
+                chars += len(own[last][2])
+                last += 1
+            if chars >= PASSAGE:
+                windows[(doc, first, last)] = tuple(p for _, _, p in own[first:last])
+        starts = [i for i in range(len(own)) if not i or own[i][1] != own[i - 1][1]] + [len(own)]
+        for a, b in zip(starts, starts[3:], strict=False):
+            windows[(doc, a, b)] = tuple(p for _, _, p in own[a:b])
+        pieces[doc] = pieces[doc], own
+    firsts = {}
+    for (doc, first, last), words in sorted(windows.items()):
+        firsts.setdefault(words, (doc, first, last))
+    kept = {}
+    for doc, (every, own) in pieces.items():
+        gone = {own[k][0] for (d, a, b), words in windows.items() if d == doc and firsts[words] != (d, a, b) for k in range(a, b)}
+        left = [x for i, x in enumerate(every) if i not in gone]
+        kept[doc] = "".join(("\n" if k and left[k - 1][0] != n else "") + p for k, (n, p) in enumerate(left)) if gone else docs[doc]
+    return kept
+
+
+def test_passages_match_all_windows(spark):
+    """Made-up documents that share passages of several lengths inside lines,
+    over line breaks and at the ends, and one of many short pieces."""
+    rng = random.Random(8)
+    shared = [prose(100 + i, rng.randint(5, 60), rng.randint(4, 80)) for i in range(12)]
+    docs = {}
+    for i in range(60):
+        parts = [rng.choice(shared) if rng.random() < 0.5 else prose(200 + 7 * i + k, rng.randint(3, 40), 15) for k in range(4)]
+        docs[i] = rng.choice([" ", "\n", ". "]).join(parts)
+    docs[60] = "a d " * 70
+    docs[61] = "start " + "a d " * 70
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()}
+    want = cut_in_memory(docs)
+    assert found == want and sum(want[i] != docs[i] for i in docs) > 25
+
+
 def test_repeated_lines_of_odd_documents(odd_docs, no_docs):
     found = dedup_lines(odd_docs)
     assert found.columns == [*odd_docs.columns, "n_removed_lines"]
