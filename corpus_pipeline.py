@@ -23,9 +23,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut passages that repeat earlier ones; a document of which nothing but
-    white space is left goes."""
-    cut = line_dedup.dedup_lines(docs).filter("n_removed_lines = 0 OR text RLIKE '\\\\S'")
+    """Cut passages that repeat earlier ones; a document that loses text and
+    keeps fewer words than the quality rules ask for goes, so near copies leave no
+    scraps."""
+    words = F.size(F.filter(F.split("text", "[\\x20\\x09-\\x0D]+"), lambda word: word != ""))
+    cut = line_dedup.dedup_lines(docs).filter((F.col("n_removed_lines") == 0) | (words >= quality.MIN_WORDS))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
     return cut.select(docs.columns)

@@ -187,6 +187,17 @@ def test_pipeline_drops_copies_from_80_percent_on(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_pipeline_keeps_no_scraps_of_near_copies(spark):
+    """Of a copy with another ending nothing stays; a document of its own that
+    quotes a passage stays without it."""
+    text, own = prose(70, 300, 300), prose(71, 80, 80)
+    rows = [(1, text), (2, f"{text} {prose(72, 20, 20)}"), (3, f"{own} {text}"), (4, "short text"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.repeated_lines(spark, docs, "").collect()}
+    assert set(found) == {1, 3, 4, 5}
+    assert found[1] == text and found[3].startswith(own) and len(found[3].split()) < 120
+
+
 def test_pipeline_stages(spark, odd_docs, tmp_path):
     extra = [(100 + i, prose(i % 40, 150), "en", "src1", 0, 0, "") for i in range(80)]
     odd_docs.unionByName(spark.createDataFrame(extra, DOCS)).write.parquet(f"{tmp_path}/documents.parquet")
