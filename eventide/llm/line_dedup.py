@@ -13,22 +13,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import staged, text_key
+from eventide.llm.tables import staged
 
 LINES = 3
 #: Characters, spaces around pieces aside, that a window within lines has at
-#: least, and the pieces that nearly always reach them.
-PASSAGE, PIECES = 90, 8
+#: least, and the pieces looked at for them step by step: as many as there can be.
+PASSAGE, STEPS = 90, (6, 12, 72)
+#: A piece's size is 256 times its characters plus 1, so a sum of sizes counts
+#: both characters and pieces.
+ENOUGH = PASSAGE << 8
 #: Places of one window that a task compares.
 COMMON = 2000
-#: Above the characters of any text, which hold less than 2^31.
-WIDE = 1 << 32
 #: A piece ends behind a sentence, or a word that ends in one of a few letters,
 #: which holds for one word in five or so and needs no punctuation.
 PIECE_END = "(?<=[.!?dgkmpu]\\x20)(?=[^\\x20\\x09-\\x0D])|(?<=[\u3002\uff01\uff1f\uff0c])(?=[^\\x20\\x09-\\x0D])"
 WORDED = "[^\\x20\\x09-\\x0D]"
 
 
+def _text_hash(text: Column) -> Column:
+    """Tells apart the few rows that may share an id, in four bytes, since it
+    goes with every window."""
+    return F.hash(F.coalesce(text, F.lit("")))
+
+
 def _pieces(text: Column) -> Column:
     """All pieces of a text with the numbers of their lines."""
     return F.flatten(
@@ -39,8 +46,8 @@ def _pieces(text: Column) -> Column:
     )
 
 
-def _windows(hashes: Column, lengths: Column, lines: Column) -> Column:
-    """Windows over the pieces with content, given the hashes, lengths and line
+def _windows(hashes: Column, sizes: Column, lines: Column) -> Column:
+    """Windows over the pieces with content, given the hashes, sizes and line
     numbers of those: the first piece (``at``), the last one, and two hashes of
     different kinds that name the window."""
 
@@ -48,24 +55,19 @@ def _windows(hashes: Column, lengths: Column, lines: Column) -> Column:
         held = F.slice(hashes, first + 1, count)
         return F.struct(first.alias("at"), (first + count - 1).alias("last"), F.xxhash64(held).alias("a"), F.hash(held).alias("b"))
 
-    def passage(length: Column, i: Column) -> Column:
-        # Pieces so far and their characters, as one number.
-        def grown(state: Column, more: Column) -> Column:
-            return F.when(state % WIDE >= PASSAGE, state).otherwise(state + more + WIDE)
-
-        def reach(pieces: Column) -> Column:
-            return F.aggregate(pieces, F.lit(0).cast("bigint"), grown)
+    def passage(_: Column, i: Column) -> Column:
+        def further(state: Column, done: int, steps: tuple[int, ...]) -> Column:
+            """The state after as many pieces as are needed, taken in steps, since
+            an aggregate can't stop early and most passages are a few pieces."""
+            more = F.aggregate(F.slice(sizes, i + 1 + done, steps[0]), state, lambda held, size: F.when(held >= ENOUGH, held).otherwise(held + size))
+            if len(steps) == 1:
+                return more
+            short = lambda held: F.when((held >= ENOUGH) | (i + done + steps[0] >= F.size(sizes)), held)
+            return F.transform(F.array(more), lambda held: short(held).otherwise(further(held, done + steps[0], steps[1:])))[0]
 
-        # Most passages are a few pieces; only others look at all that follow.
-        near = reach(F.slice(lengths, i + 1, PIECES))
-        return F.transform(
-            F.array(near),
-            lambda state: F.when(state % WIDE >= PASSAGE, state).when(i + PIECES < F.size(lengths), reach(F.slice(lengths, i + 1, PASSAGE))),
-        )[0]
+        return further(F.lit(0).cast("bigint"), 0, STEPS)
 
-    whole = F.transform(
-        F.transform(lengths, passage), lambda state, i: F.when(state % WIDE >= PASSAGE, named(i, F.floor(state / WIDE).cast("int")))
-    )
+    whole = F.transform(F.transform(sizes, passage), lambda state, i: F.when(state >= ENOUGH, named(i, state.bitwiseAND(F.lit(0xFF)).cast("int"))))
     every = F.sequence(F.lit(0), F.size(lines) - 1)
     starts = F.concat(F.filter(every, lambda i: (i == 0) | (lines[i] != lines[F.greatest(i - 1, F.lit(0))])), F.array(F.size(lines)))
 
@@ -93,17 +95,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.filter(_pieces(F.coalesce(F.col(text_col), F.lit(""))), lambda x: x["piece"].rlike(WORDED)),
         lambda x: F.struct(x["line"].alias("line"), F.trim(x["piece"]).alias("piece")),
     )
-    pieces = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"), worded.alias("pieces"))
+    pieces = docs.select(F.col(id_col).alias("doc_id"), _text_hash(F.col(text_col)).alias("key"), worded.alias("pieces"))
     measured = pieces.select(
         "doc_id",
         "key",
         F.transform("pieces", lambda x: F.xxhash64(x["piece"])).alias("hashes"),
-        F.transform("pieces", lambda x: F.length(x["piece"]).cast("bigint")).alias("lengths"),
+        F.transform("pieces", lambda x: F.length(x["piece"]).cast("bigint") * 256 + 1).alias("sizes"),
         F.col("pieces.line").alias("lines"),
     )
     windows = staged(
-        measured.select("doc_id", "key", F.explode(_windows(F.col("hashes"), F.col("lengths"), F.col("lines"))).alias("w")).select(
-            "doc_id", "key", (F.shiftleft(F.col("w.at").cast("bigint"), 32) + F.col("w.last")).alias("span"), "w.a", "w.b"
+        measured.select("doc_id", "key", F.explode(_windows(F.col("hashes"), F.col("sizes"), F.col("lines"))).alias("w")).select(
+            "doc_id", "key", "w.at", "w.last", "w.a", "w.b"
         ),
         "line_dedup/windows",
     )
@@ -113,20 +115,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     frequent = windows.groupBy("a").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
     parts = F.floor(F.col("times") / F.lit(COMMON)).cast("int")
     shared = staged(windows.join(frequent.select("a", parts.alias("parts")), "a"), "line_dedup/shared")
-    place = F.struct("doc_id", "key", "span")
+    place = F.struct("doc_id", "key", "at", "last")
     firsts = shared.groupBy("a", "b").agg(F.min(place).alias("first"), F.max("parts").alias("parts"))
     firsts = firsts.select("a", "b", "first", F.explode(F.sequence(F.lit(0), F.col("parts"))).alias("part"))
     return (
-        shared.withColumn("part", F.pmod(F.xxhash64("doc_id", "span"), F.col("parts") + 1).cast("int"))
+        shared.withColumn("part", F.pmod(F.xxhash64("doc_id", "at"), F.col("parts") + 1).cast("int"))
         .drop("parts")
         .join(firsts, ["a", "b", "part"])
         .filter(~place.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "key")
-        .agg(F.collect_set("span").alias("spans"))
-        .withColumn(
-            "spans",
-            F.transform("spans", lambda s: F.struct(F.shiftright(s, 32).cast("int").alias("at"), s.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("last"))),
-        )
+        .agg(F.collect_set(F.struct("at", "last")).alias("spans"))
     )
 
 
@@ -142,7 +140,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     found = repeated_passages(docs, id_col, text_col).select(
         F.struct("doc_id", "key").alias("_repeated_in"), F.col("spans").alias("_repeated_at")
     )
-    own = F.struct(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"))
+    own = F.struct(F.col(id_col).alias("doc_id"), _text_hash(F.col(text_col)).alias("key"))
     joined = docs.drop("n_removed_lines").join(found, own.eqNullSafe(F.col("_repeated_in")), "left")
 
     def cut(pieces: Column) -> Column:
