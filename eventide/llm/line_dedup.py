@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import staged
+from eventide.session import remove_dir, run_dir
 
 LINES = 3
 #: Characters, spaces around pieces aside, that a window within lines has at
@@ -103,18 +104,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.transform("pieces", lambda x: F.length(x["piece"]).cast("bigint") * 256 + 1).alias("sizes"),
         F.col("pieces.line").alias("lines"),
     )
-    windows = staged(
-        measured.select("doc_id", "key", F.explode(_windows(F.col("hashes"), F.col("sizes"), F.col("lines"))).alias("w")).select(
-            "doc_id", "key", "w.at", "w.last", "w.a", "w.b"
-        ),
-        "line_dedup/windows",
-    )
+    found = measured.select("doc_id", "key", F.explode(_windows(F.col("hashes"), F.col("sizes"), F.col("lines"))).alias("w"))
+    found = found.select("doc_id", "key", "w.at", "w.last", "w.a", "w.b")
+    path = run_dir(docs.sparkSession, "line_dedup/windows")
+    found.write.parquet(path)
+    windows = docs.sparkSession.read.schema(found.schema).parquet(path)
     # Most windows stand once.  Counting one hash sorts them out before whole
     # rows are compared, and tells which ones are so common that their places
     # are dealt over several tasks.
     frequent = windows.groupBy("a").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
     parts = F.floor(F.col("times") / F.lit(COMMON)).cast("int")
     shared = staged(windows.join(frequent.select("a", parts.alias("parts")), "a"), "line_dedup/shared")
+    # Nothing reads the windows again, and they are nearly as large as the texts.
+    remove_dir(docs.sparkSession, path)
     place = F.struct("doc_id", "key", "at", "last")
     firsts = shared.groupBy("a", "b").agg(F.min(place).alias("first"), F.max("parts").alias("parts"))
     firsts = firsts.select("a", "b", "first", F.explode(F.sequence(F.lit(0), F.col("parts"))).alias("part"))
