@@ -10,6 +10,8 @@ the first one stays; the pieces covered by the others are cut.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,12 @@ ENOUGH = PASSAGE << 8
 #: Places of one window that a task compares.
 COMMON = 2000
 #: A piece ends behind a sentence, or a word that ends in one of a few letters,
-#: which holds for one word in five or so and needs no punctuation.
-PIECE_END = "(?<=[.!?dgkmpu]\\x20)(?=[^\\x20\\x09-\\x0D])|(?<=[\u3002\uff01\uff1f\uff0c])(?=[^\\x20\\x09-\\x0D])"
+#: which holds for one word in five or so and needs no punctuation.  Lines that
+#: have marks of sentences without spaces are also cut behind those; the pattern
+#: for them takes four times as long.
+PIECE_END = "(?<=[.!?dgkmpu]\\x20)(?=\\S)"
+MARKS = "\u3002\uff01\uff1f\uff0c"
+MARKED_END = f"{PIECE_END}|(?<=[{MARKS}])(?=\\S)"
 WORDED = "[^\\x20\\x09-\\x0D]"
 
 
@@ -37,12 +43,17 @@ def _text_hash(text: Column) -> Column:
     return F.hash(F.coalesce(text, F.lit("")))
 
 
+def _line_pieces(line: Column) -> Column:
+    marked = reduce(Column.__or__, [line.contains(mark) for mark in MARKS])
+    return F.split(line, F.when(marked, MARKED_END).otherwise(PIECE_END))
+
+
 def _pieces(text: Column) -> Column:
     """All pieces of a text with the numbers of their lines."""
     return F.flatten(
         F.transform(
             F.split(text, "\n"),
-            lambda line, i: F.transform(F.split(line, PIECE_END), lambda piece: F.struct(i.alias("line"), piece.alias("piece"))),
+            lambda line, i: F.transform(_line_pieces(line), lambda piece: F.struct(i.alias("line"), piece.alias("piece"))),
         )
     )
 
