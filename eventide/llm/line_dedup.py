@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import staged
@@ -25,8 +26,6 @@ PASSAGE, STEPS = 90, (6, 12, 72)
 #: A piece's size is 256 times its characters plus 1, so a sum of sizes counts
 #: both characters and pieces.
 ENOUGH = PASSAGE << 8
-#: Places of one window that a task compares.
-COMMON = 2000
 #: A piece ends behind a sentence, or a word that ends in one of a few letters,
 #: which holds for one word in five or so and needs no punctuation.  Lines that
 #: have marks of sentences without spaces are also cut behind those; the pattern
@@ -120,22 +119,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     path = run_dir(docs.sparkSession, "line_dedup/windows")
     found.write.parquet(path)
     windows = docs.sparkSession.read.schema(found.schema).parquet(path)
-    # Most windows stand once.  Counting one hash sorts them out before whole
-    # rows are compared, and tells which ones are so common that their places
-    # are dealt over several tasks.
-    frequent = windows.groupBy("a").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    parts = F.floor(F.col("times") / F.lit(COMMON)).cast("int")
-    shared = staged(windows.join(frequent.select("a", parts.alias("parts")), "a"), "line_dedup/shared")
+    # Most windows stand once.  Counting sorts them out before whole rows are
+    # compared, and tells the first document of each of the others, so places in
+    # all later documents are known without meeting in one task.
+    ids = F.count(F.lit(1)), F.count("doc_id")
+    frequent = windows.groupBy("a", "b").agg(F.when(ids[0] == ids[1], F.min("doc_id")).alias("first"), ids[0].alias("times"))
+    shared = staged(windows.join(frequent.filter("times > 1").drop("times"), ["a", "b"]), "line_dedup/shared")
     # Nothing reads the windows again, and they are nearly as large as the texts.
     remove_dir(docs.sparkSession, path)
-    place = F.struct("doc_id", "key", "at", "last")
-    firsts = shared.groupBy("a", "b").agg(F.min(place).alias("first"), F.max("parts").alias("parts"))
-    firsts = firsts.select("a", "b", "first", F.explode(F.sequence(F.lit(0), F.col("parts"))).alias("part"))
+    # In the first document itself the first place stays.
+    place = F.rank().over(W.partitionBy("doc_id", "a", "b").orderBy("key", "at"))
     return (
-        shared.withColumn("part", F.pmod(F.xxhash64("doc_id", "at"), F.col("parts") + 1).cast("int"))
-        .drop("parts")
-        .join(firsts, ["a", "b", "part"])
-        .filter(~place.eqNullSafe(F.col("first")))
+        shared.repartition("doc_id")
+        .withColumn("place", place)
+        .filter((F.col("place") > 1) | ~F.col("doc_id").eqNullSafe(F.col("first")))
         .groupBy("doc_id", "key")
         .agg(F.collect_set(F.struct("at", "last")).alias("spans"))
     )
