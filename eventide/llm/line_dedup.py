@@ -26,6 +26,8 @@ PASSAGE, STEPS = 90, (6, 12, 72)
 #: A piece's size is 256 times its characters plus 1, so a sum of sizes counts
 #: both characters and pieces.
 ENOUGH = PASSAGE << 8
+#: Most common windows that are treated apart, and those tracked to find them.
+COMMON, TRACKED = 1000, 100_000
 #: A piece ends behind a sentence, or a word that ends in one of a few letters,
 #: which holds for one word in five or so and needs no punctuation.  Lines that
 #: have marks of sentences without spaces are also cut behind those; the pattern
@@ -59,12 +61,12 @@ def _pieces(text: Column) -> Column:
 
 def _windows(hashes: Column, sizes: Column, lines: Column) -> Column:
     """Windows over the pieces with content, given the hashes, sizes and line
-    numbers of those: the first piece (``at``), the last one, and two hashes of
-    different kinds that name the window."""
+    numbers of those: the first piece (``at``), the last one, and the 64-bit hash
+    that names the window."""
 
     def named(first: Column, count: Column) -> Column:
         held = F.slice(hashes, first + 1, count)
-        return F.struct(first.alias("at"), (first + count - 1).alias("last"), F.xxhash64(held).alias("a"), F.hash(held).alias("b"))
+        return F.struct(first.alias("at"), (first + count - 1).alias("last"), F.xxhash64(held).alias("name"))
 
     def passage(_: Column, i: Column) -> Column:
         def further(state: Column, done: int, steps: tuple[int, ...]) -> Column:
@@ -114,27 +116,29 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.transform("pieces", lambda x: F.length(x["piece"]).cast("bigint") * 256 + 1).alias("sizes"),
         F.col("pieces.line").alias("lines"),
     )
-    found = measured.select("doc_id", "key", F.explode(_windows(F.col("hashes"), F.col("sizes"), F.col("lines"))).alias("w"))
-    found = found.select("doc_id", "key", "w.at", "w.last", "w.a", "w.b")
+    windows = measured.select("doc_id", "key", F.explode(_windows(F.col("hashes"), F.col("sizes"), F.col("lines"))).alias("w"))
+    # Text hash and first piece share a number, since every window is shuffled.
+    place = F.shiftleft(F.col("key").cast("bigint"), 32).bitwiseOR(F.col("w.at").cast("bigint"))
+    windows = windows.select("doc_id", place.alias("place"), "w.last", "w.name")
     path = run_dir(docs.sparkSession, "line_dedup/windows")
-    found.write.parquet(path)
-    windows = docs.sparkSession.read.schema(found.schema).parquet(path)
-    # Most windows stand once.  Counting sorts them out before whole rows are
-    # compared, and tells the first document of each of the others, so places in
-    # all later documents are known without meeting in one task.
-    ids = F.count(F.lit(1)), F.count("doc_id")
-    frequent = windows.groupBy("a", "b").agg(F.when(ids[0] == ids[1], F.min("doc_id")).alias("first"), ids[0].alias("times"))
-    shared = staged(windows.join(frequent.filter("times > 1").drop("times"), ["a", "b"]), "line_dedup/shared")
+    windows.write.parquet(path)
+    windows = docs.sparkSession.read.schema(windows.schema).parquet(path)
+
+    # The places of the most common windows never meet in one task: the first of
+    # each is found by partial sums, and that table has COMMON rows at most.
+    common = windows.agg(F.expr(f"approx_top_k(name, {COMMON}, {TRACKED})").alias("top")).select(F.explode("top.item").alias("name"))
+    own = F.struct("doc_id", "place")
+    firsts = staged(windows.join(F.broadcast(common), "name").groupBy("name").agg(F.min(own).alias("first")), "line_dedup/common")
+    later = windows.join(F.broadcast(firsts), "name").filter(~own.eqNullSafe(F.col("first")))
+    order = W.partitionBy("name").orderBy("doc_id", "place")
+    others = windows.join(F.broadcast(firsts), "name", "left_anti").withColumn("rank", F.rank().over(order)).filter("rank > 1")
+    columns = ["doc_id", "place", "last"]
+    repeated = staged(later.select(columns).unionByName(others.select(columns)), "line_dedup/repeated")
     # Nothing reads the windows again, and they are nearly as large as the texts.
     remove_dir(docs.sparkSession, path)
-    # In the first document itself the first place stays.
-    place = F.rank().over(W.partitionBy("doc_id", "a", "b").orderBy("key", "at"))
-    return (
-        shared.repartition("doc_id")
-        .withColumn("place", place)
-        .filter((F.col("place") > 1) | ~F.col("doc_id").eqNullSafe(F.col("first")))
-        .groupBy("doc_id", "key")
-        .agg(F.collect_set(F.struct("at", "last")).alias("spans"))
+    at = F.col("place").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+    return repeated.groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("key")).agg(
+        F.collect_set(F.struct(at.alias("at"), "last")).alias("spans")
     )
 
 
