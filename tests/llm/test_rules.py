@@ -103,6 +103,17 @@ def test_repeated_passages_inside_lines(spark):
         assert len(left) <= 80 + 30
 
 
+def test_passages_without_spaces_are_cut(spark):
+    """Made-up sentences that end in marks without a space behind them."""
+    def sentences(first: int) -> str:
+        return "".join(chr(0x4E00 + first + i) + ("\u3002" if i % 20 == 19 else "") for i in range(200))
+
+    shared = sentences(3000)
+    rows = [(1, sentences(0) + shared), (2, sentences(1000) + shared + sentences(2000))]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: sentences(1000) + sentences(2000)}
+
+
 def cut_in_memory(docs: dict[int, str]) -> dict[int, str]:
     """The documents without passages that stand earlier, by comparing every
     window of pieces as text."""
