@@ -1,8 +1,8 @@
 """Shards of even size that keep linked documents together.
 
-Copies of one text start in one shard.  Documents that open or end with the same
-line are linked too, and labels spread over these links: in each round a group of
-copies may move to the shard where most of the documents linked with it are.  The
+Copies of one text start in one shard.  Documents with a line in common are linked
+too, once for each such line, and labels spread over these links: in each round a
+group of copies may move to the shard that most of its links lead to.  The
 quotas bind the moves: between any two shards as many rows go one way as the
 other, besides what fills free room.
 
@@ -22,8 +22,8 @@ from eventide.llm.tables import numbered, staged
 
 #: Blocks that groups are dealt into, how often, and rows per numbering block.
 BLOCKS, TURNS, ROWS = 4096, 4, 2000
-#: Rounds in which labels spread, and characters of a line that link documents.
-ROUNDS, LINE = 10, 200
+#: Rounds in which labels spread.
+ROUNDS = 10
 
 
 def _pick(values: list[int], index: Column) -> Column:
@@ -45,11 +45,10 @@ def _pack(sizes: dict[int, int], room: list[int], quota: int) -> list[tuple[int,
 
 
 def line_links(text: Column) -> Column:
-    """Hashes of a text's first and last line with content: documents that share
-    one are linked."""
-    lines = F.filter(F.split(F.concat_ws("\n", F.substring(text, 1, LINE), F.substring(text, -LINE, LINE)), "\n"), lambda x: F.trim(x) != "")
-    first, last = F.get(lines, F.lit(0)), F.get(lines, F.size(lines) - 1)
-    return F.when(F.size(lines) > 0, F.array(F.xxhash64(F.lit("first"), first), F.xxhash64(F.lit("last"), last))).otherwise(F.array().cast("array<bigint>"))
+    """Hashes of a text's distinct lines with content: documents that share one
+    are linked."""
+    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
+    return F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
 
 
 def _accepted(flows: dict[tuple[int, int], int], room: list[int]) -> list[float]:
@@ -70,7 +69,8 @@ def spread_labels(units: DataFrame, shards: int, quotas: list[int], rounds: int
     ``units`` has ``unit``, ``weight`` (its rows), ``shard`` and ``links``, an
     array of keys; units with a key in common are neighbours.  Returns ``unit``
     and ``shard`` of the units that have any.  Neighbours are counted by key and
-    shard, never paired, so a key that very many units share costs no more.
+    shard, never paired, so a key that very many units share costs no more, nor
+    does a unit with very many keys.
     """
     keyed = units.select("unit", "weight", F.explode(F.array_distinct("links")).alias("key"))
     common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("held")).filter("held > 1").select("key")
@@ -79,14 +79,13 @@ def spread_labels(units: DataFrame, shards: int, quotas: list[int], rounds: int
     loads = dict(units.groupBy("shard").agg(F.sum("weight")).collect())
     every = F.sequence(F.lit(0), F.lit(shards - 1))
     for turn in range(rounds):
-        seats = links.join(labels.select("unit", "shard"), "unit").groupBy("key", "shard").agg(F.sum("weight").alias("held"))
-        by_key = seats.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("shard", "held"))).alias("held"))
-        near = links.join(by_key, "key").groupBy("unit").agg(F.collect_list("held").alias("held"))
+        seated = links.join(labels.select("unit", "shard"), "unit")
+        by_key = seated.groupBy("key").agg(*[F.sum(F.when(F.col("shard") == s, F.col("weight")).otherwise(0)).alias(f"in_{s}") for s in range(shards)])
+        near = links.join(by_key, "key").groupBy("unit").agg(F.count(F.lit(1)).alias("keys"), F.array(*[F.sum(f"in_{s}") for s in range(shards)]).alias("held"))
 
         def neighbours(shard: Column) -> Column:
             """Rows linked with the unit in a shard, itself aside."""
-            held = F.aggregate("held", F.lit(0).cast("bigint"), lambda n, x: n + F.coalesce(F.try_element_at(x, shard), F.lit(0)))
-            return held - F.when(shard == F.col("shard"), F.col("weight") * F.size("held")).otherwise(0)
+            return F.get("held", shard) - F.when(shard == F.col("shard"), F.col("weight") * F.col("keys")).otherwise(0)
 
         best = F.array_max(F.transform(every, lambda s: F.struct(neighbours(s).alias("n"), (s == F.col("shard")).alias("stays"), (-s).alias("s"))))
         # Half of the units stay in each round, or neighbours would swap places.
@@ -112,8 +111,8 @@ def balanced_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
 
     Shard row counts differ by one at most, and rows with equal texts share a
     shard unless they are more than a whole one or no shard has room left for
-    all of them.  Documents that open or end with the same line share one where
-    the quotas allow.  Returns ``doc_id``, ``size`` (UTF-8 bytes of the text,
+    all of them.  Documents with lines in common share one where the quotas
+    allow.  Returns ``doc_id``, ``size`` (UTF-8 bytes of the text,
     null: none, plus 8), ``text_crc32``, ``shard`` and ``slot``, the row's place
     in its shard from 0 without gaps.
     """

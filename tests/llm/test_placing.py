@@ -87,15 +87,18 @@ def one_by_one(groups: dict, shards: int, quota: int, rounds: int) -> dict:
     return where
 
 
-def test_linked_documents_move_together(spark):
-    """Documents that open alike end up in few shards: hardly more links are cut
-    than by moving one document at a time, and far fewer than at first."""
+@pytest.mark.parametrize("around", [0, 300])
+def test_linked_documents_move_together(spark, around):
+    """Documents with a line in common end up in few shards, wherever in the text
+    it stands: hardly more links are cut than by moving one document at a time,
+    and far fewer than at first."""
     rng = random.Random(4)
     groups, rows = defaultdict(list), []
     for i in range(2400):
         key = rng.randrange(120)
         groups[key].append(i)
-        rows.append((i, f"opening {key}\nown text {i}\nown end {i}"))
+        before = f"own start {i} {'x' * around}\n" if around else ""
+        rows.append((i, f"{before}opening {key}\nown text {i}\nown end {'x' * around}{i}"))
     found = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
     check_shards(found, 8)
     cut = cut_links(groups, {r.doc_id: r.shard for r in found})
