@@ -171,7 +171,7 @@ def timeout_pairs(
     ts: str = "ts",
     seq: str = "seq",
     value: str = "v",
-    bucket_seconds: float = 10.0,
+    bucket_seconds: float = 600.0,
     how: str = "full",
 ) -> DataFrame:
     """Pair left and right rows one to one per key within a timeout.
@@ -230,15 +230,22 @@ def timeout_pairs(
         "_brk", F.when((F.col("_rn") > 1) & ~links(F.col("_p_side"), F.col("_p_t"), F.col("_side"), F.col("_t")), F.col("_rn"))
     ).withColumn("_brk_run", F.max("_brk").over(w.rowsBetween(UNBOUNDED, Window.currentRow)))
 
-    summary = rows.groupBy("k", BUCKET).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by("_side", "_rn").alias("_f_side"),
-        F.min_by("_t", "_rn").alias("_f_t"),
-        F.min_by("_seq", "_rn").alias("_f_seq"),
-        F.min_by("_v", "_rn").alias("_f_v"),
-        F.max_by("_side", "_rn").alias("_l_side"),
-        F.max_by("_t", "_rn").alias("_l_t"),
-        F.max("_brk").alias("_brk_max"),
+    # A bucket's last row knows all about it, so that no task has to hold a hash
+    # table of buckets.
+    summary = rows.select(
+        "*", *[F.first(c).over(w.rowsBetween(UNBOUNDED, Window.currentRow)).alias(f"_f{c}") for c in ("_side", "_t", "_seq", "_v")]
+    ).where(F.col("_n_t").isNull())
+    summary = summary.select(
+        "k",
+        BUCKET,
+        F.col("_rn").alias("_n"),
+        "_f_side",
+        "_f_t",
+        "_f_seq",
+        "_f_v",
+        F.col("_side").alias("_l_side"),
+        F.col("_t").alias("_l_t"),
+        F.col("_brk_run").alias("_brk_max"),
     )
     per_key = Window.partitionBy("k").orderBy(BUCKET)
     before = per_key.rowsBetween(UNBOUNDED, -1)

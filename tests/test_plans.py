@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
+from eventide.operators.joins import timeout_pairs
 from eventide.plans import connected, keyed, ordered, text
+from eventide.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -32,6 +34,14 @@ def test_native_plan(spark, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+@pytest.mark.parametrize("how", ["full"])
+def test_pairing_holds_no_table_of_spans(spark, how):
+    """Spans of a key's time are summed up in sorted order; a hash table of them
+    would take as much memory as the records."""
+    sides = [read_table(spark, data_dir("sf0.001"), t) for t in ("keyed_records", "paired_records")]
+    assert "Aggregate" not in plan_of(timeout_pairs(*sides, 10.0, how=how))
+
+
 def test_running_scan_is_not_partitioned_by_key_alone(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
