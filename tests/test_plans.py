@@ -34,7 +34,7 @@ def test_native_plan(spark, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
-@pytest.mark.parametrize("how", ["full", "left"])
+@pytest.mark.parametrize("how", ["full", "left", "right"])
 def test_pairing_holds_no_table_of_spans(spark, how):
     """Spans of a key's time are summed up in sorted order; a hash table of them
     would take as much memory as the records."""
