@@ -27,6 +27,10 @@ from eventide.streaming.runner import BoundedStream, each_batch, file_sink, run_
 WINDOW_DELAY = "1 millisecond"
 JOIN_DELAY = "10 seconds"
 JOIN_WINDOW = "5 milliseconds"
+#: How far a right row may lie from its left one.
+INTERVAL_MS = (-1, 2)
+INTERVAL_ROWS = "k string, ts timestamp, side int, seq long, v int"
+INTERVAL_PAIRS = "k string, left_seq long, left_v int, right_seq long, right_v int, result_ts timestamp"
 
 
 def _windowed_job(
@@ -218,14 +222,37 @@ def window_join_stream_late(spark: SparkSession, base_dir: str) -> DataFrame:
 def interval_join_stream_job(
     spark: SparkSession, left: str, right: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Interval join (-1 ms to +2 ms) of two live streams.  The time range is
-    part of the join condition, so the watermark bounds the join state; the
-    key is joined together with a short time bucket, so a hot key is spread
-    over partitions."""
-    joined = joins.interval_join(*_plain_inputs(spark, left, right, max_files_per_trigger), -1, 2)
-    joined = joined.select("k", "left_seq", "left_v", "right_seq", "right_v", "result_ts")
-    run_available(file_sink(joined, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.schema(joined.schema).parquet(f"{work}/out")
+    """Interval join (-1 ms to +2 ms) of two live streams.
+
+    Each batch's rows are joined with each other and with those still waiting
+    from earlier batches.  A row waits until the watermark, 10 s behind the
+    slower input, has passed all partners that it could have.  The key is joined
+    together with a short time bucket, so a hot key is spread over partitions.
+    """
+
+    def side(path: str, number: int) -> DataFrame:
+        df = read_stream(spark, path, KEYED_SCHEMA, max_files_per_trigger).where("k IS NOT NULL AND ts IS NOT NULL")
+        return df.select("k", "ts", F.lit(number).alias("side"), "seq", "v")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        seen = dict(batch.groupBy("side").agg(F.max(F.unix_micros("ts"))).collect())
+        last = read_last(spark, f"{work}/clocks", "tops array<long>", batch_id).first()
+        tops = [max((t for t in (top, seen.get(n)) if t is not None), default=None) for n, top in enumerate(last.tops if last else [None, None])]
+        write_batch(spark.createDataFrame([(tops,)], "tops array<long>"), f"{work}/clocks", batch_id)
+
+        waiting = read_last(spark, f"{work}/waiting", INTERVAL_ROWS, batch_id)
+        rows = batch.withColumn("new", F.lit(True)).unionByName(waiting.withColumn("new", F.lit(False)))
+        cols = ("seq", "v", "new")
+        pairs = joins.interval_join(rows.where("side = 0"), rows.where("side = 1"), *INTERVAL_MS, left_cols=cols, right_cols=cols)
+        # Rows that both waited have met before.
+        write_batch(pairs.where("left_new OR right_new").drop("left_new", "right_new"), f"{work}/out", batch_id)
+        if None not in tops:
+            watermark = F.timestamp_micros(F.lit(min(tops))) - F.expr(f"INTERVAL {JOIN_DELAY}")
+            rows = rows.where(F.col("ts") + F.expr(f"INTERVAL {max(map(abs, INTERVAL_MS))} MILLISECONDS") >= watermark)
+        write_batch(rows.drop("new"), f"{work}/waiting", batch_id)
+
+    each_batch(side(left, 0).unionByName(side(right, 1)), step, work)
+    return read_batches(spark, f"{work}/out", INTERVAL_PAIRS)
 
 
 def interval_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:

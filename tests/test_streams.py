@@ -7,7 +7,7 @@ import os
 import re
 import tempfile
 from collections import Counter, defaultdict
-from datetime import timezone
+from datetime import timedelta, timezone
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, data_dir, norm, rows_of
 from eventide.plans import connected, keyed, ordered, streams, text, topics, window_streams
 from eventide.sources.topic import stream_options
+from eventide.streaming.batches import read_last
 
 
 def split_files(table: str, order: list[str], parts: int = 4) -> list[str]:
@@ -172,6 +173,18 @@ def test_stream_joins_find_all_pairs_on_time(spark):
         assert_same(rows_of(job(spark, left, right, fresh())), want)
 
 
+def test_interval_stream_goes_on_and_keeps_only_recent_rows(spark):
+    want, work = rows_of(connected.interval_join(spark, data_dir("odd"))), fresh()
+    left, right = (split_files(t, ["ts", "seq"]) for t in ("keyed_records", "paired_records"))
+    for parts in (2, 4):
+        out = window_streams.interval_join_stream_job(spark, staged(left, parts), staged(right, parts), work, 1)
+    assert_same(rows_of(out), want)
+    waiting = read_last(spark, f"{work}/waiting", window_streams.INTERVAL_ROWS, 1000)
+    tops = [spark.read.parquet(source).where("k IS NOT NULL").agg(F.max("ts")).first()[0] for source in (staged(left, 4), staged(right, 4))]
+    oldest = waiting.agg(F.min("ts")).first()[0]
+    assert min(tops) - timedelta(seconds=10, milliseconds=2) <= oldest
+
+
 def test_windows_of_two_streams_equal_batch_on_time(spark):
     base = data_dir("odd")
     left, right = on_time_files("keyed_records", 2), on_time_files("paired_records", 2)
