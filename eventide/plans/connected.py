@@ -260,13 +260,13 @@ def timeout_pair_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _outer_pairs(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
     """One side of the pairing, and a side output ``expired`` with the keys of
-    its records that timed out.  The pairing is computed once and written by
-    status, so the side output reads only its own part."""
+    its records that timed out.  The pairing is computed once and written as it
+    comes: a folder per status would need every task's pairs sorted once more."""
     left, right = _sides(spark, base_dir)
     out = run_dir(spark, f"timeout_{how}_join")
     found = timeout_pairs(_keyed_timed(left), _keyed_timed(right), PAIR_TIMEOUT_SECONDS, how=how)
-    found.write.partitionBy("status").parquet(f"{out}/pairs")
-    pairs = spark.read.schema(found.schema).parquet(f"{out}/pairs").select(found.columns)
+    found.write.parquet(f"{out}/pairs")
+    pairs = spark.read.schema(found.schema).parquet(f"{out}/pairs")
     pairs.where("status = 'expired'").select("k").write.parquet(f"{out}/expired")
     return pairs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from conftest import assert_same, data_dir, rows_of
 from eventide.operators.joins import timeout_pairs
 from eventide.plans import connected, keyed, ordered, text
 from eventide.sources.tables import read_table
@@ -42,6 +42,17 @@ def test_pairing_holds_no_table_of_spans(spark, how):
     assert "Aggregate" not in plan_of(timeout_pairs(*sides, 10.0, how=how))
 
 
+@pytest.mark.parametrize("job", [connected.timeout_left_join])
+def test_outer_pairs_are_not_parted_by_status(spark, job):
+    """A folder per status would have each task sort its pairs before writing.
+    The side output still holds the key of every pair that timed out."""
+    pairs = job(spark, data_dir("sf0.001"))
+    files = pairs.inputFiles()
+    assert files and not any("/status=" in f for f in files)
+    expired = spark.read.parquet(f"{files[0].rpartition('/pairs/')[0]}/expired")
+    assert_same(rows_of(expired), rows_of(pairs.where("status = 'expired'").select("k")))
+
+
 def test_running_scan_is_not_partitioned_by_key_alone(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
