@@ -42,7 +42,7 @@ def test_pairing_holds_no_table_of_spans(spark, how):
     assert "Aggregate" not in plan_of(timeout_pairs(*sides, 10.0, how=how))
 
 
-@pytest.mark.parametrize("job", [connected.timeout_left_join])
+@pytest.mark.parametrize("job", [connected.timeout_left_join, connected.timeout_right_join])
 def test_outer_pairs_are_not_parted_by_status(spark, job):
     """A folder per status would have each task sort its pairs before writing.
     The side output still holds the key of every pair that timed out."""
