@@ -202,7 +202,8 @@ def test_pipeline_keeps_no_scraps_of_near_copies(spark):
 
 
 def test_pipeline_stages(spark, odd_docs, tmp_path):
-    extra = [(100 + i, prose(i % 40, 150), "en", "src1", 0, 0, "") for i in range(80)]
+    # Seeds of their own: a text that begins like one of odd_docs would be cut away.
+    extra = [(100 + i, prose(100 + i % 40, 150), "en", "src1", 0, 0, "") for i in range(80)]
     odd_docs.unionByName(spark.createDataFrame(extra, DOCS)).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1), (8, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
